@@ -105,3 +105,10 @@ FROM logs WHERE event = 'search' GROUP BY 1, 2"""
 EXPIRE_OLD_LOGS_SQL = """
 SELECT log_id, CAST(arrival_ts AT TIME ZONE 'UTC' AS DATE) AS log_date FROM log_messages
 WHERE CAST(arrival_ts AT TIME ZONE 'UTC' AS DATE) >= DATE '2026-03-27'"""
+
+INGEST_CLICK_LOGS_SQL = f"""{_W}
+SELECT l.log_id, CAST(l.arrival_ts AT TIME ZONE 'UTC' AS DATE) AS log_date, l.message,
+       l.search_keywords, l.session_duration, l.ip_address, l.event, l.user_agent, l.location,
+       l.session_actions, l.page_views, l.timestamp, l.user_id, p.lat AS latitude, p.lon AS longitude,
+       CASE WHEN l.location IS NOT NULL THEN array_to_string(l.location[3:], ', ') END AS region
+FROM logs l JOIN points p USING (log_id)"""

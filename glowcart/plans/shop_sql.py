@@ -224,3 +224,38 @@ WHERE s.user_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM wh_users u WHERE u.user_id = s.user_id)"""
 
 WAREHOUSE_ROW_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS count FROM wh_sales"
+
+INGEST_BUSINESS_EVENTS_SQL = f"""{_EVENTS},
+labelled AS (
+  SELECT msg_offset, tag AS raw_table, strftime(arrival_ts AT TIME ZONE 'UTC', '%Y%m%d%H') AS ingest_hour
+  FROM routed
+)
+SELECT l.msg_offset, l.raw_table, l.ingest_hour,
+       coalesce(u.user_id, s.user_id) AS user_id, u.user_name, u.email, u.age, u.gender, u.registered_on,
+       s.sale_id, coalesce(s.product, i.product) AS product, s.price, s.quantity,
+       coalesce(s.timestamp, i.timestamp) AS timestamp, i.inventory_id, i.stock_count
+FROM labelled l
+LEFT JOIN user_events u ON l.raw_table = 'user' AND u.msg_offset = l.msg_offset
+LEFT JOIN sale_events s ON l.raw_table = 'sales' AND s.msg_offset = l.msg_offset
+LEFT JOIN inventory_events i ON l.raw_table = 'inventory' AND i.msg_offset = l.msg_offset"""
+
+
+def _table_counts(sales: str, inventory: str) -> str:
+    return f"""{_EVENTS}{DEDUP_CTES}
+SELECT 'sales' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({_UPSERT_SALES})
+UNION ALL SELECT 'inventory', CAST(count(*) AS BIGINT) FROM ({_UPSERT_INVENTORY})
+UNION ALL SELECT 'users', CAST(count(*) AS BIGINT) FROM ({_UPSERT_USERS})
+UNION ALL SELECT 'sales_aggregated', CAST(count(*) AS BIGINT) FROM ({_sales_summary(sales)})
+UNION ALL SELECT 'inventory_aggregated', CAST(count(*) AS BIGINT) FROM ({_inventory_summary(inventory)})"""
+
+
+REFRESH_WAREHOUSE_SQL = _table_counts(_UPSERT_SALES, _UPSERT_INVENTORY)
+REFRESH_WAREHOUSE_RAW_SUMMARIES_SQL = _table_counts(
+    "SELECT * FROM sale_events", "SELECT * FROM inventory_events"
+)
+
+# The example analyst query of the ad-hoc SQL entry point, over the warehouse tables.
+RUN_WAREHOUSE_SQL_SQL = """
+SELECT product, substr(timestamp, 1, 10) AS day, CAST(COUNT(*) AS BIGINT) AS sales,
+       CAST(SUM(quantity) AS BIGINT) AS units, SUM(price * quantity) AS revenue
+FROM wh_sales GROUP BY product, substr(timestamp, 1, 10)"""
