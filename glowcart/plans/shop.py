@@ -91,6 +91,13 @@ def event_hour_labels(spark: SparkSession, root: str) -> DataFrame:
     return env.with_event_hour(_typed(spark, root)).select("msg_offset", "raw_table", "event_hour")
 
 
+def ingest_business_events_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The raw zone's rows computed as one batch: what the ingest stream writes."""
+    from glowcart.schemas import RAW_EVENT_COLUMNS
+
+    return _typed(spark, root).select("msg_offset", "raw_table", "ingest_hour", *RAW_EVENT_COLUMNS)
+
+
 def raw_partition_counts(spark: SparkSession, root: str) -> DataFrame:
     """Raw-zone rows per table and ingest hour."""
     labels = ingest_hour_labels(spark, root)

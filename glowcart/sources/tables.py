@@ -8,9 +8,32 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Tasks the cluster runs at once (default parallelism, else shuffle partitions)."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:  # a Connect session exposes no SparkContext
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cluster when its scan yields fewer partitions than cores.
+
+    Per-row work here is CPU-heavy (JSON parsing, regular expressions), and
+    a table stored as one large row group is read by a single task.  Large
+    inputs arrive in many partitions and pass through unchanged.
+    """
+    want = parallelism(df.sparkSession)
+    try:
+        have = df.rdd.getNumPartitions()
+    except Exception:  # no RDD view in a Connect session
+        return df
+    return df.repartition(want) if have < want else df
+
+
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+    """Read table ``name`` stored as ``<root>/<name>.parquet``, spread over the cluster."""
+    return spread(spark.read.parquet(os.path.join(root, f"{name}.parquet")))
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from glowcart.operators import logs as lg
 from glowcart.schemas import CLICK_LOG_FIELDS, CLICK_LOG_SCHEMA, LOG_TOPIC_SCHEMA
+from glowcart.sources.tables import spread
 from glowcart.sources.topics import TopicSource, read_topic
 
 STORED_COLUMNS = ["log_id", "message", *CLICK_LOG_FIELDS, "latitude", "longitude", "region"]
@@ -44,7 +45,7 @@ def enrich_logs(messages: DataFrame) -> DataFrame:
 def write_log_batch(batch: DataFrame, batch_id: int, log_root: str) -> None:
     """``foreachBatch`` body: one batch into its daily partitions, replay-safe."""
     (
-        enrich_logs(batch)
+        enrich_logs(spread(batch))
         .withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
