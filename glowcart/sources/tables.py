@@ -56,3 +56,17 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under :func:`shared_dir` for one run of one job."""
     return f"{shared_dir(spark)}/glowcart/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for a result that several plans read.
+
+    The rows are written as a Parquet table in a fresh folder under the
+    session's checkpoint folder (or, without one, the SQL warehouse folder)
+    and read back: columnar, compressed, pruned by later scans, and on shared
+    storage, so the result survives the loss of an executor.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
