@@ -44,10 +44,14 @@ def decode_envelopes(df: DataFrame, value_col: str = "value") -> DataFrame:
     data = F.when(data_text.startswith("{"), data_text).when(
         F.schema_of_variant(kinds.getField("data")) == "STRING", data_text
     )
+    # The decoded pair comes out of a one-row generator: Catalyst pushes a
+    # filter on ``tag`` below a projection (and into the scan) by copying
+    # the parse into it, which would parse every message twice; it keeps a
+    # filter on generator output above the generator.
+    pair = F.struct(tag.alias("tag"), data.alias("data"))
     return (
         df.withColumn("_env", F.from_json(text, _ENVELOPE_DDL))
-        .withColumns({"tag": tag, "data": data})
-        .drop("_env")
+        .select(*df.columns, F.inline(F.array(pair)))
     )
 
 
