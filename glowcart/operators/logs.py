@@ -36,9 +36,11 @@ def parse_logs(df: DataFrame, message_col: str = "message") -> DataFrame:
     any number); text fields keep the JSON string as given.
     """
     parsed = F.from_json(F.col(message_col), CLICK_LOG_SCHEMA)
-    return df.withColumn("_log", parsed).select(
-        *[c for c in df.columns], *[F.col("_log").getField(c).alias(c) for c in CLICK_LOG_FIELDS]
-    )
+    # The fields come out of a one-row generator so that filters on them
+    # stay above the parse instead of being copied, parse included, into
+    # the scan (which would parse each message twice).
+    fields = F.struct(*[parsed.getField(c).alias(c) for c in CLICK_LOG_FIELDS])
+    return df.select(*df.columns, F.inline(F.array(fields)))
 
 
 def with_geo(df: DataFrame) -> DataFrame:
