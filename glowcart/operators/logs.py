@@ -244,7 +244,7 @@ def locate_searchers(
 
     Both filters must hold; only logs with numeric ``lat`` and ``lon`` are
     returned.  ``limit`` keeps, per request, the matches with the smallest
-    ``log_id``; the per-request limit runs partially before the shuffle.
+    ``log_id``, without sorting a hot request's matches in one task.
     """
     points = drop_unlocated(
         with_match_keys(logs).select("log_id", "kw", "ua", *map_point_columns())
@@ -257,5 +257,24 @@ def locate_searchers(
     )
     if limit is None:
         return found
-    w = Window.partitionBy("request_id").orderBy("log_id")
-    return found.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= limit).drop("_n")
+    return first_per_group(found, "request_id", "log_id", limit, buckets)
+
+
+def first_per_group(
+    df: DataFrame, group: str, order: str, limit: int, buckets: int = DEFAULT_SALT_BUCKETS
+) -> DataFrame:
+    """Rows with the ``limit`` smallest ``order`` values per ``group``.
+
+    Done in two steps so that no task sorts a whole hot group: first per
+    group and salt (a hash of ``order``), which keeps at most ``limit`` rows
+    per salt, then per group over those few.
+    """
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(order)), F.lit(buckets)))
+    w1 = Window.partitionBy(group, "_salt").orderBy(order)
+    w2 = Window.partitionBy(group).orderBy(order)
+    firsts = salted.withColumn("_n", F.row_number().over(w1)).filter(F.col("_n") <= limit)
+    return (
+        firsts.withColumn("_n", F.row_number().over(w2))
+        .filter(F.col("_n") <= limit)
+        .drop("_n", "_salt")
+    )

@@ -104,7 +104,7 @@ def inventory_summary(inventory: DataFrame, threshold: int = 0) -> DataFrame:
 
 def orphan_sales(sales: DataFrame, users: DataFrame) -> DataFrame:
     """Sales whose non-null ``user_id`` matches no user record (repeats kept)."""
-    known = users.select("user_id").filter(F.col("user_id").isNotNull())
+    known = users.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
     return sales.filter(F.col("user_id").isNotNull()).join(known, "user_id", "left_anti").select(
         *sales.columns
     )
