@@ -98,6 +98,25 @@ def ingest_business_events_batch(spark: SparkSession, root: str) -> DataFrame:
     return _typed(spark, root).select("msg_offset", "raw_table", "ingest_hour", *RAW_EVENT_COLUMNS)
 
 
+def late_events_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw table and ingest hour: routed events, and those whose payload time is over an hour before arrival.
+
+    Late events land in their arrival hour, so an hour's raw folder also holds
+    older activity; this report shows how much, per table.  ``unreadable``
+    counts events whose payload time does not read as ISO-8601.
+    """
+    from glowcart.functions.timefmt import iso_local_time, utc_wall_clock
+
+    typed = _typed(spark, root)
+    event_time = iso_local_time(env.event_time_of(F.col("raw_table")))
+    lag = F.timestamp_diff("MICROSECOND", event_time, utc_wall_clock(F.col("arrival_ts")))
+    return typed.groupBy("raw_table", "ingest_hour").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count(F.when(lag > 3600 * 1_000_000, True)).alias("late_events"),
+        F.count(F.when(event_time.isNull(), True)).alias("unreadable"),
+    )
+
+
 def raw_partition_counts(spark: SparkSession, root: str) -> DataFrame:
     """Raw-zone rows per table and ingest hour."""
     labels = ingest_hour_labels(spark, root)

@@ -259,3 +259,20 @@ RUN_WAREHOUSE_SQL_SQL = """
 SELECT product, substr(timestamp, 1, 10) AS day, CAST(COUNT(*) AS BIGINT) AS sales,
        CAST(SUM(quantity) AS BIGINT) AS units, SUM(price * quantity) AS revenue
 FROM wh_sales GROUP BY product, substr(timestamp, 1, 10)"""
+
+LATE_EVENTS_BY_HOUR_SQL = f"""{_EVENTS},
+payload_times AS (
+  SELECT msg_offset, arrival_ts, 'sales' AS raw_table, timestamp AS t FROM sale_events
+  UNION ALL SELECT msg_offset, arrival_ts, 'inventory', timestamp FROM inventory_events
+  UNION ALL SELECT msg_offset, arrival_ts, 'user', registered_on FROM user_events
+),
+timed AS (
+  SELECT raw_table, strftime(arrival_ts AT TIME ZONE 'UTC', '%Y%m%d%H') AS ingest_hour,
+         CAST(arrival_ts AT TIME ZONE 'UTC' AS TIMESTAMP) AS arrived,
+         CASE WHEN regexp_matches(t, {_ISO}) THEN TRY_CAST(t AS TIMESTAMP) END AS happened
+  FROM payload_times
+)
+SELECT raw_table, ingest_hour, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE epoch_us(arrived) - epoch_us(happened) > 3600000000) AS BIGINT) AS late_events,
+       CAST(count(*) FILTER (WHERE happened IS NULL) AS BIGINT) AS unreadable
+FROM timed GROUP BY raw_table, ingest_hour"""

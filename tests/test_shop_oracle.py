@@ -34,6 +34,7 @@ CASES = [
     ("conflicting_sale_versions", shop_sql.CONFLICTING_SALE_VERSIONS_SQL),
     ("user_renames", shop_sql.USER_RENAMES_SQL),
     ("orphan_sales", shop_sql.ORPHAN_SALES_SQL),
+    ("late_events_by_hour", shop_sql.LATE_EVENTS_BY_HOUR_SQL),
 ]
 
 # JSON text is compared after parsing, since layout is free.
