@@ -9,17 +9,39 @@ from pyspark.sql import functions as F
 ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?$"
 # Click-log event times.
 LOG_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-HOUR_LABEL_FORMAT = "yyyyMMddHH"
+
+
+# Midnight 1970-01-01 as a wall-clock time, the origin for epoch arithmetic.
+_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def utc_wall_clock(ts: Column) -> Column:
-    """An instant (TIMESTAMP) as its UTC wall-clock time (TIMESTAMP_NTZ)."""
-    return F.convert_timezone(None, F.lit("UTC"), ts)
+    """An instant (TIMESTAMP) as its UTC wall-clock time (TIMESTAMP_NTZ).
+
+    Epoch arithmetic, so no session time zone is involved.
+    """
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_EPOCH_NTZ))
+
+
+def hour_label(wall: Column) -> Column:
+    """``yyyyMMddHH`` of a wall-clock time (TIMESTAMP_NTZ).
+
+    Built from the date and hour fields: formatting a wall-clock time with
+    ``date_format`` would pass it through the session time zone, which
+    shifts times that fall in a daylight-saving gap.
+    """
+    day = F.to_date(wall)
+    return F.concat(
+        F.lpad(F.year(day).cast("string"), 4, "0"),
+        F.lpad(F.month(day).cast("string"), 2, "0"),
+        F.lpad(F.dayofmonth(day).cast("string"), 2, "0"),
+        F.lpad(F.hour(wall).cast("string"), 2, "0"),
+    )
 
 
 def utc_hour_label(ts: Column) -> Column:
     """``yyyyMMddHH`` of an instant in UTC, e.g. the raw zone's ingest hour."""
-    return F.date_format(utc_wall_clock(ts), HOUR_LABEL_FORMAT)
+    return hour_label(utc_wall_clock(ts))
 
 
 def utc_date(ts: Column) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glowcart.functions.timefmt import iso_local_time, utc_hour_label
+from glowcart.functions.timefmt import hour_label, iso_local_time, utc_hour_label
 from glowcart.schemas import RAW_EVENT_COLUMNS, RAW_EVENT_SCHEMA, SPECS, TableSpec
 
 ROUTED_TAGS = tuple(s.tag for s in SPECS)
@@ -118,7 +118,7 @@ def event_time_of(raw_table: Column) -> Column:
 def with_event_hour(df: DataFrame) -> DataFrame:
     """Label typed events by the UTC hour of their own payload time; null when unreadable."""
     ts = iso_local_time(event_time_of(F.col("raw_table")))
-    return df.withColumn("event_hour", F.date_format(ts, "yyyyMMddHH"))
+    return df.withColumn("event_hour", hour_label(ts))
 
 
 def raw_line(spec: TableSpec, extra: Iterable[str] = ("msg_offset",)) -> Column:
