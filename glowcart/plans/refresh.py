@@ -1,11 +1,18 @@
 """The daily warehouse refresh: raw zone -> dedup -> upsert -> per-product summaries.
 
 Tables live in a catalog database.  Plain Parquet tables cannot ``MERGE`` and
-cannot be overwritten by a query that reads them, so each merged table is
-written to a new version folder made by this run and the table is then
-pointed at it with ``ALTER TABLE ... SET LOCATION``; readers keep the old
-version until the switch.  Earlier version folders are left in place for
-readers in flight; removing them is the operator's retention policy.
+cannot be overwritten by a query that reads them.
+
+* ``sales`` and ``inventory`` have the event ``timestamp`` in their key, so
+  all rows of a key share its day.  They are stored partitioned by ``day``,
+  and a refresh merges and rewrites only the days its events touch: the
+  touched days are read (partition pruning), merged, staged on shared
+  storage to cut the lineage to the table, and written back with a dynamic
+  partition overwrite.  Other days are never read or written.
+* ``users`` has no time in its key; the merged table is written to a new
+  version folder made by this run and the table is pointed at it with
+  ``ALTER TABLE ... SET LOCATION``; readers keep the old version until the
+  switch.  Earlier version folders are left for the operator's retention.
 """
 
 from __future__ import annotations
@@ -13,7 +20,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glowcart.operators import warehouse as wh
@@ -27,6 +34,12 @@ from glowcart.schemas import (
     WAREHOUSE_COLUMNS,
 )
 from glowcart.sources.rawzone import read_raw
+from glowcart.sources.tables import materialize
+
+# Tables stored by the day of the event time in their key.
+DAY_PARTITIONED = {"sales": "timestamp", "inventory": "timestamp"}
+DAY_COLUMN = "day"
+UNKNOWN_DAY = "unknown"
 
 SUMMARY_SCHEMAS = {
     "sales_aggregated": SALES_SUMMARY_SCHEMA,
@@ -45,6 +58,14 @@ def _table_schema(table: str):
     return T.StructType([by_name[c] for c in WAREHOUSE_COLUMNS[table]])
 
 
+def day_of(event_time: Column) -> Column:
+    """Partition day of a row: the date part of its ISO event time, else ``unknown``."""
+    return F.coalesce(
+        F.when(event_time.rlike(r"^\d{4}-\d{2}-\d{2}"), F.substring(event_time, 1, 10)),
+        F.lit(UNKNOWN_DAY),
+    )
+
+
 def _version_dir(warehouse_root: str, table: str) -> str:
     return f"{warehouse_root}/{table}/v-{uuid.uuid4().hex[:12]}"
 
@@ -70,9 +91,18 @@ def ensure_tables(
         first = spark.createDataFrame([], schema)
         if seed and table in seed:
             first = seed[table].select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        first.write.mode("errorifexists").parquet(location)
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{location}'")
+        if table in DAY_PARTITIONED:
+            first = first.withColumn(DAY_COLUMN, day_of(F.col(DAY_PARTITIONED[table])))
+            first.write.mode("errorifexists").partitionBy(DAY_COLUMN).parquet(location)
+            spark.sql(
+                f"CREATE TABLE {name} ({ddl}, `{DAY_COLUMN}` string) USING parquet "
+                f"PARTITIONED BY ({DAY_COLUMN}) LOCATION '{location}'"
+            )
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        else:
+            first.write.mode("errorifexists").parquet(location)
+            spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{location}'")
 
 
 def replace_contents(spark: SparkSession, name: str, df: DataFrame, warehouse_root: str, table: str) -> None:
@@ -83,6 +113,36 @@ def replace_contents(spark: SparkSession, name: str, df: DataFrame, warehouse_ro
     spark.catalog.refreshTable(name)
 
 
+def merge_touched_days(
+    spark: SparkSession,
+    name: str,
+    table: str,
+    updates: DataFrame,
+    keys,
+    null_safe: bool,
+) -> None:
+    """Upsert ``updates`` into a day-partitioned table, rewriting only the days they touch."""
+    cols = WAREHOUSE_COLUMNS[table]
+    day = day_of(F.col(DAY_PARTITIONED[table]))
+    touched = [r[DAY_COLUMN] for r in updates.select(day.alias(DAY_COLUMN)).distinct().collect()]
+    if not touched:
+        return
+    current = spark.table(name).filter(F.col(DAY_COLUMN).isin(touched)).select(*cols)
+    merged = wh.upsert(current, updates.select(*cols), keys, null_safe, cols)
+    staged = materialize(merged.withColumn(DAY_COLUMN, day), f"{table}-merge")
+    # insertInto takes the overwrite mode from the session, not from write
+    # options; it is switched to dynamic for this write only, so that days
+    # absent from the staged rows are kept.
+    mode_key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(mode_key)
+    spark.conf.set(mode_key, "dynamic")
+    try:
+        staged.select(*cols, DAY_COLUMN).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(mode_key, previous)
+    spark.catalog.refreshTable(name)
+
+
 def publish(spark: SparkSession, name: str, df: DataFrame, schema) -> None:
     """Overwrite a summary table with ``df`` cast to the table's declared types."""
     typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -113,8 +173,11 @@ def refresh_warehouse(
         updates.createOrReplaceTempView(f"{spec.table}_updates")
         name = f"{db}.{spec.table}"
         cols = WAREHOUSE_COLUMNS[spec.table]
-        merged = wh.upsert(spark.table(name), updates.select(*cols), spec.keys, null_safe, cols)
-        replace_contents(spark, name, merged, warehouse_root, spec.table)
+        if spec.table in DAY_PARTITIONED:
+            merge_touched_days(spark, name, spec.table, updates, spec.keys, null_safe)
+        else:
+            merged = wh.upsert(spark.table(name), updates.select(*cols), spec.keys, null_safe, cols)
+            replace_contents(spark, name, merged, warehouse_root, spec.table)
     if aggregate_from == "merged":
         sales, inventory = spark.table(f"{db}.sales"), spark.table(f"{db}.inventory")
     else:
