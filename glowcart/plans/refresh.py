@@ -34,7 +34,7 @@ from glowcart.schemas import (
     WAREHOUSE_COLUMNS,
 )
 from glowcart.sources.rawzone import read_raw
-from glowcart.sources.tables import materialize
+from glowcart.sources.tables import materialize, parallelism
 
 # Tables stored by the day of the event time in their key.
 DAY_PARTITIONED = {"sales": "timestamp", "inventory": "timestamp"}
@@ -66,6 +66,17 @@ def day_of(event_time: Column) -> Column:
     )
 
 
+def by_day(df: DataFrame, table: str) -> DataFrame:
+    """Range-partition rows on (day, first key column) before a day-partitioned write.
+
+    Each task then holds a contiguous run of days, so a write makes about
+    one file per day plus one per task, and a large day is still split
+    between tasks by its keys.
+    """
+    key = SPEC_BY_TABLE[table].keys[0]
+    return df.repartitionByRange(parallelism(df.sparkSession), DAY_COLUMN, key)
+
+
 def _version_dir(warehouse_root: str, table: str) -> str:
     return f"{warehouse_root}/{table}/v-{uuid.uuid4().hex[:12]}"
 
@@ -93,7 +104,7 @@ def ensure_tables(
             first = seed[table].select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         if table in DAY_PARTITIONED:
-            first = first.withColumn(DAY_COLUMN, day_of(F.col(DAY_PARTITIONED[table])))
+            first = by_day(first.withColumn(DAY_COLUMN, day_of(F.col(DAY_PARTITIONED[table]))), table)
             first.write.mode("errorifexists").partitionBy(DAY_COLUMN).parquet(location)
             spark.sql(
                 f"CREATE TABLE {name} ({ddl}, `{DAY_COLUMN}` string) USING parquet "
@@ -137,7 +148,7 @@ def merge_touched_days(
     previous = spark.conf.get(mode_key)
     spark.conf.set(mode_key, "dynamic")
     try:
-        staged.select(*cols, DAY_COLUMN).write.insertInto(name, overwrite=True)
+        by_day(staged.select(*cols, DAY_COLUMN), table).write.insertInto(name, overwrite=True)
     finally:
         spark.conf.set(mode_key, previous)
     spark.catalog.refreshTable(name)
