@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glowcart.functions.timefmt import iso_local_time, utc_wall_clock
 from glowcart.operators import envelope as env
 from glowcart.operators import warehouse as wh
-from glowcart.schemas import INVENTORY, SALES, SPECS, USERS, WAREHOUSE_COLUMNS
+from glowcart.schemas import INVENTORY, RAW_EVENT_COLUMNS, SALES, SPECS, USERS, WAREHOUSE_COLUMNS
 from glowcart.sources.tables import load_table
 
 ENVELOPE_TABLE = "shop_envelopes"
@@ -93,8 +94,6 @@ def event_hour_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_business_events_batch(spark: SparkSession, root: str) -> DataFrame:
     """The raw zone's rows computed as one batch: what the ingest stream writes."""
-    from glowcart.schemas import RAW_EVENT_COLUMNS
-
     return _typed(spark, root).select("msg_offset", "raw_table", "ingest_hour", *RAW_EVENT_COLUMNS)
 
 
@@ -105,8 +104,6 @@ def late_events_by_hour(spark: SparkSession, root: str) -> DataFrame:
     older activity; this report shows how much, per table.  ``unreadable``
     counts events whose payload time does not read as ISO-8601.
     """
-    from glowcart.functions.timefmt import iso_local_time, utc_wall_clock
-
     typed = _typed(spark, root)
     event_time = iso_local_time(env.event_time_of(F.col("raw_table")))
     lag = F.timestamp_diff("MICROSECOND", event_time, utc_wall_clock(F.col("arrival_ts")))
