@@ -11,7 +11,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from glowcart.functions.numbers import finite
 from glowcart.functions.timefmt import hour_label, iso_local_time, utc_hour_label
 from glowcart.schemas import RAW_EVENT_COLUMNS, RAW_EVENT_SCHEMA, SPECS, TableSpec
 
@@ -81,10 +83,14 @@ def parse_payload(routed: DataFrame, spec: TableSpec) -> DataFrame:
     payload = F.from_json(F.col("data"), spec.schema)
     rest = [c for c in routed.columns if c not in ("tag", "data")]
     return routed.filter(F.col("tag") == spec.tag).select(
-        *rest, *[payload.getField(c).alias(c) for c in spec.columns]
+        *rest, *[_typed_field(payload.getField(c), spec.schema[c].dataType).alias(c) for c in spec.columns]
     )
 
 
+def _typed_field(value: Column, data_type) -> Column:
+    return finite(value) if isinstance(data_type, T.DoubleType) else value
+
+
 def typed_events(routed: DataFrame) -> DataFrame:
     """All routed envelopes typed into one wide frame, ``raw_table`` = tag.
 
@@ -98,7 +104,8 @@ def typed_events(routed: DataFrame) -> DataFrame:
     cols = []
     for name in RAW_EVENT_COLUMNS:
         owners = [s.tag for s in SPECS if name in s.columns]
-        cols.append(F.when(F.col("tag").isin(owners), F.col("_p").getField(name)).alias(name))
+        value = _typed_field(F.col("_p").getField(name), RAW_EVENT_SCHEMA[name].dataType)
+        cols.append(F.when(F.col("tag").isin(owners), value).alias(name))
     return (
         routed.select(*rest, "tag", payload.alias("_p"))
         .select(*rest, F.col("tag").alias("raw_table"), *cols)

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from glowcart.functions.numbers import plain_decimal
+from glowcart.functions.numbers import finite, plain_decimal
 from glowcart.functions.timefmt import log_event_time, utc_date
 from glowcart.schemas import CLICK_LOG_FIELDS, CLICK_LOG_SCHEMA
 
@@ -39,7 +39,12 @@ def parse_logs(df: DataFrame, message_col: str = "message") -> DataFrame:
     # The fields come out of a one-row generator so that filters on them
     # stay above the parse instead of being copied, parse included, into
     # the scan (which would parse each message twice).
-    fields = F.struct(*[parsed.getField(c).alias(c) for c in CLICK_LOG_FIELDS])
+    fields = F.struct(
+        *[
+            (finite(parsed.getField(c)) if c == "session_duration" else parsed.getField(c)).alias(c)
+            for c in CLICK_LOG_FIELDS
+        ]
+    )
     return df.select(*df.columns, F.inline(F.array(fields)))
 
 

@@ -84,7 +84,7 @@ def sales_summary(sales: DataFrame) -> DataFrame:
     Either is null for a group without such rows.  Partial aggregation runs
     before the shuffle, so a handful of hot products costs nothing extra.
     """
-    line = F.col("price").cast(REVENUE_PRICE_TYPE) * F.col("quantity")
+    line = F.col("price").try_cast(REVENUE_PRICE_TYPE) * F.col("quantity")
     return sales.groupBy("product").agg(
         F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
         F.sum(line).cast("double").alias("total_revenue"),
