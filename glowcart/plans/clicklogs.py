@@ -1,7 +1,8 @@
 """Reports over the click-log topic: parsing, enrichment, map lookups, log store upkeep.
 
 Each function takes a session and the folder holding the shop's tables and
-returns a lazy DataFrame.
+returns a DataFrame; map lookups first store the few log columns they read
+(see ``_lookup_logs``), everything else stays lazy.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from glowcart.operators import logs as lg
 from glowcart.schemas import CLICK_LOG_FIELDS
-from glowcart.sources.tables import load_table
+from glowcart.sources.tables import load_table, materialize
 
 LOG_TABLE = "log_messages"
 MAP_REQUESTS_TABLE = "map_requests"
@@ -34,6 +35,17 @@ def _requests(spark: SparkSession, root: str) -> DataFrame:
     return load_table(spark, root, MAP_REQUESTS_TABLE).select("request_id", "keyword", "browser")
 
 
+def _lookup_logs(spark: SparkSession, root: str) -> DataFrame:
+    """The columns map lookups read, parsed once and stored on shared storage.
+
+    Lookups read the logs three times (distinct keywords, distinct user
+    agents, the join itself); the stored projection is a small fraction of
+    the raw JSON and saves two parses of every message.
+    """
+    parsed = _logs(spark, root).select("log_id", "search_keywords", "user_agent", "location")
+    return materialize(parsed, "lookup-logs")
+
+
 def parse_click_logs(spark: SparkSession, root: str) -> DataFrame:
     """Each click log parsed into typed fields, raw text kept."""
     return _logs(spark, root).select("log_id", "message", *CLICK_LOG_FIELDS)
@@ -61,22 +73,22 @@ def drop_unlocated(spark: SparkSession, root: str) -> DataFrame:
 
 def keyword_filter(spark: SparkSession, root: str) -> DataFrame:
     """Per map lookup, the logs whose search keywords contain its keyword (any case)."""
-    return lg.filter_keyword(_logs(spark, root), _requests(spark, root))
+    return lg.filter_keyword(_lookup_logs(spark, root), _requests(spark, root))
 
 
 def browser_filter(spark: SparkSession, root: str) -> DataFrame:
     """Per map lookup, the logs whose user agent names its browser."""
-    return lg.filter_browser(_logs(spark, root), _requests(spark, root))
+    return lg.filter_browser(_lookup_logs(spark, root), _requests(spark, root))
 
 
 def locate_searchers(spark: SparkSession, root: str) -> DataFrame:
     """Per map lookup, the map points of logs matching both its keyword and browser."""
-    return lg.locate_searchers(_logs(spark, root), _requests(spark, root))
+    return lg.locate_searchers(_lookup_logs(spark, root), _requests(spark, root))
 
 
 def capped_lookup(spark: SparkSession, root: str) -> DataFrame:
     """The map lookup with its original cap of 10,000 logs per request, after filtering."""
-    return lg.locate_searchers(_logs(spark, root), _requests(spark, root), limit=LOOKUP_CAP)
+    return lg.locate_searchers(_lookup_logs(spark, root), _requests(spark, root), limit=LOOKUP_CAP)
 
 
 def daily_log_partitions(spark: SparkSession, root: str) -> DataFrame:
