@@ -31,9 +31,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(want) if have < want else df
 
 
-def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<root>/<name>.parquet``, spread over the cluster."""
-    return spread(spark.read.parquet(os.path.join(root, f"{name}.parquet")))
+def load_table(spark: SparkSession, root: str, name: str, spread_out: bool = True) -> DataFrame:
+    """Read table ``name`` stored as ``<root>/<name>.parquet``, spread over the cluster.
+
+    ``spread_out=False`` leaves the scan as it is, for callers that
+    repartition the rows themselves.
+    """
+    df = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+    return spread(df) if spread_out else df
 
 
 def shared_dir(spark: SparkSession) -> str:
