@@ -22,7 +22,7 @@ MAP_REQUESTS_TABLE = "map_requests"
 # The lookup's original result cap, applied per request after filtering.
 LOOKUP_CAP = 10_000
 
-# Retention of the log store: days kept before the reference date.
+# Retention of the log store: days kept before the as-of date.
 RETENTION_DAYS = 2
 RETENTION_AS_OF = dt.date(2026, 3, 29)
 
