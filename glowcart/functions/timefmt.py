@@ -57,3 +57,15 @@ def iso_local_time(text: Column) -> Column:
 def log_event_time(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text of a click log; null unless it has that form and is valid."""
     return F.when(text.rlike(LOG_TIME_PATTERN), text.try_cast("timestamp_ntz"))
+
+
+# Day label for event times that do not read as a date.
+UNKNOWN_DAY = "unknown"
+
+
+def event_day(event_time: Column) -> Column:
+    """The date part (``yyyy-MM-dd``) of an ISO event-time text, else ``unknown``."""
+    return F.coalesce(
+        F.when(event_time.rlike(r"^\d{4}-\d{2}-\d{2}"), F.substring(event_time, 1, 10)),
+        F.lit(UNKNOWN_DAY),
+    )

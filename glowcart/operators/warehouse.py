@@ -91,6 +91,15 @@ def sales_summary(sales: DataFrame) -> DataFrame:
     )
 
 
+def daily_sales_summary(sales: DataFrame, day: Column) -> DataFrame:
+    """Units sold and revenue per product and day, summed like :func:`sales_summary`."""
+    line = F.col("price").try_cast(REVENUE_PRICE_TYPE) * F.col("quantity")
+    return sales.groupBy("product", day.alias("day")).agg(
+        F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
+        F.sum(line).cast("double").alias("total_revenue"),
+    )
+
+
 def with_restock_flag(df: DataFrame, threshold: int = 0) -> DataFrame:
     """``restock_needed = inventory < threshold``; null stays null."""
     return df.withColumn("restock_needed", F.col("inventory") < F.lit(threshold))

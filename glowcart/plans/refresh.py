@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from glowcart.functions.timefmt import event_day
 from glowcart.operators import warehouse as wh
 from glowcart.schemas import (
     INVENTORY,
@@ -40,7 +41,6 @@ from glowcart.sources.tables import materialize, parallelism
 # Tables stored by the day of the event time in their key.
 DAY_PARTITIONED = {"sales": "timestamp", "inventory": "timestamp"}
 DAY_COLUMN = "day"
-UNKNOWN_DAY = "unknown"
 
 SUMMARY_SCHEMAS = {
     "sales_aggregated": SALES_SUMMARY_SCHEMA,
@@ -59,10 +59,7 @@ def _table_schema(table: str):
 
 def day_of(event_time: Column) -> Column:
     """Partition day of a row: the date part of its ISO event time, else ``unknown``."""
-    return F.coalesce(
-        F.when(event_time.rlike(r"^\d{4}-\d{2}-\d{2}"), F.substring(event_time, 1, 10)),
-        F.lit(UNKNOWN_DAY),
-    )
+    return event_day(event_time)
 
 
 def by_day(df: DataFrame, table: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowcart.functions.timefmt import iso_local_time, utc_wall_clock
+from glowcart.functions.timefmt import event_day, iso_local_time, utc_wall_clock
 from glowcart.operators import envelope as env
 from glowcart.operators import warehouse as wh
 from glowcart.schemas import INVENTORY, RAW_EVENT_COLUMNS, SALES, SPECS, USERS, WAREHOUSE_COLUMNS
@@ -186,6 +186,16 @@ def sales_by_product_raw(spark: SparkSession, root: str) -> DataFrame:
     return wh.sales_summary(parse_sale_events(spark, root))
 
 
+def daily_revenue_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Units and revenue per product and day of sale over the merged sales table, for trends.
+
+    The day is the date part of the sale's own timestamp (``unknown`` when
+    it does not start with a date), so a late or corrected sale counts on
+    the day it happened.
+    """
+    return wh.daily_sales_summary(upsert_sales(spark, root), event_day(F.col("timestamp")))
+
+
 def inventory_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Net stock change and restock flag per product over the merged inventory table."""
     return wh.inventory_summary(upsert_inventory(spark, root))

@@ -276,3 +276,11 @@ SELECT raw_table, ingest_hour, CAST(count(*) AS BIGINT) AS events,
        CAST(count(*) FILTER (WHERE epoch_us(arrived) - epoch_us(happened) > 3600000000) AS BIGINT) AS late_events,
        CAST(count(*) FILTER (WHERE happened IS NULL) AS BIGINT) AS unreadable
 FROM timed GROUP BY raw_table, ingest_hour"""
+
+DAILY_REVENUE_BY_PRODUCT_SQL = f"""{_EVENTS}{DEDUP_CTES}
+SELECT product,
+       CASE WHEN regexp_matches(timestamp, '^\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN substr(timestamp, 1, 10)
+            ELSE 'unknown' END AS day,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity_sold,
+       CAST(sum(CAST(price AS DECIMAL(28,8)) * quantity) AS DOUBLE) AS total_revenue
+FROM ({_UPSERT_SALES}) GROUP BY 1, 2"""

@@ -35,6 +35,7 @@ CASES = [
     ("user_renames", shop_sql.USER_RENAMES_SQL),
     ("orphan_sales", shop_sql.ORPHAN_SALES_SQL),
     ("late_events_by_hour", shop_sql.LATE_EVENTS_BY_HOUR_SQL),
+    ("daily_revenue_by_product", shop_sql.DAILY_REVENUE_BY_PRODUCT_SQL),
 ]
 
 # JSON text is compared after parsing, since layout is free.
