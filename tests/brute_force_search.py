@@ -7,12 +7,33 @@ from collections import Counter, defaultdict
 
 import regex
 
-from glowcart.functions.text import osa_distance_py
-
 TOKEN = regex.compile(r"[\p{L}\p{N}_]+(?:[.'][\p{L}\p{N}_]+)*")
 K1, B = 1.2, 0.75
 
 
+def osa_distance_py(a: str, b: str) -> int:
+    """Optimal string alignment distance: insert, delete, substitute, swap neighbours."""
+    la, lb = len(a), len(b)
+    prev2 = None
+    prev = list(range(lb + 1))
+    for i in range(1, la + 1):
+        cur = [i] + [0] * lb
+        for j in range(1, lb + 1):
+            cost = 0 if a[i - 1] == b[j - 1] else 1
+            best = min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + cost)
+            if (
+                prev2 is not None
+                and i > 1
+                and j > 1
+                and a[i - 1] == b[j - 2]
+                and a[i - 2] == b[j - 1]
+            ):
+                best = min(best, prev2[j - 2] + 1)
+            cur[j] = best
+        prev2, prev = prev, cur
+    return prev[lb]
+
+
 def toks(text):
     return [] if text is None else TOKEN.findall(text.lower())
 

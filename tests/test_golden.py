@@ -214,3 +214,29 @@ def test_dedup_does_not_depend_on_partitioning(spark, rows, parts):
     one = rows_of_spark(wh.dedupe(df.coalesce(1), ["k1", "k2"]))
     many = rows_of_spark(wh.dedupe(df.repartition(parts), ["k1", "k2"]))
     assert_same_rows(many, one)
+
+
+def test_join_lemmatizer_matches_inline_map(spark, logs):
+    from glowcart.functions.text import inline_lemma_map, lemmatize_by_join, lemmatized_text
+
+    lexicon = spark.createDataFrame(
+        [("searches", "search"), ("leaves", "leaf"), ("leaves", "leave"), ("Views", "view"), ("logout", "log out")],
+        "form string, lemma string",
+    )
+    docs = logs.select("log_id", "message").unionByName(
+        spark.createDataFrame([(9, None), (10, "!!! ---")], "log_id long, message string")
+    )
+    by_map = docs.withColumn("p", lemmatized_text(F.col("message"), inline_lemma_map(lexicon)))
+    by_join = lemmatize_by_join(docs, "log_id", "message", "p", lexicon)
+    assert_same_rows(rows_of_spark(by_join.select("log_id", "p")), rows_of_spark(by_map.select("log_id", "p")))
+
+
+@settings(max_examples=5, deadline=None)
+@given(pairs=st.lists(st.tuples(st.text("abcé", max_size=7), st.text("abcé", max_size=7)), min_size=1, max_size=40))
+def test_alignment_distance_expression(spark, pairs):
+    from brute_force_search import osa_distance_py
+    from glowcart.functions.text import osa_distance
+
+    df = spark.createDataFrame(pairs, "a string, b string")
+    got = [(r.a, r.b, r.d) for r in df.select("a", "b", osa_distance(F.col("a"), F.col("b")).alias("d")).collect()]
+    assert all(d == osa_distance_py(a, b) for a, b, d in got)
