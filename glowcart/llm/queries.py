@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowcart.llm import packing, quality
+from glowcart.llm import language, packing, quality
 from glowcart.sources.tables import load_table
 
 
@@ -33,3 +33,11 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of at most 2,048 tokens; token ids as a checksum for each piece."""
     pieces = packing.pack(load_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "sequence_tokens", "step_id")
+
+
+def document_language(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from three quarters of those that name theirs."""
+    documents = load_table(spark, root, "documents")
+    trees = language.fit_languages(documents.where(fold(F.col("doc_id"), 4) != 2))
+    found = language.identify(documents, trees)
+    return found.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "lang_pred", "score")
