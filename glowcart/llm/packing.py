@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import types as T
 _SPACE_RUN = re.compile(r" \s")
 #: How byte-level vocabularies write a space.
 _SPACE_MARK = "\u0120"
-#: Encoded words that a task remembers at most.
+#: Encoded words after which a worker starts to forget those that no longer occur.
 REMEMBERED_WORDS = 500_000
 #: Token bytes of documents that a task packs together.
 POOL_BYTES = 8 << 20
@@ -47,20 +48,24 @@ class WordwiseEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._forget()
+        self._blank = self._encode([" "])[0]
+        self._known: dict[str, bytes] = {"": self._blank}
+        self._before: dict[str, bytes] = {}
         self._opens_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
         self._opens_word[[k for word, k in self._tokenizer.get_vocab().items() if word.startswith(_SPACE_MARK)]] = True
 
-    def _forget(self) -> None:
-        self._known: dict[str, bytes] = {"": self._encode([" "])[0]}
-
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
         """Encode many words as one text; ids that start with a space show where each begins."""
-        if not words:
+        if len(self._known) > REMEMBERED_WORDS:  # only words that still occur stay known
+            self._known, self._before = {"": self._blank}, self._known
+        fresh = words.difference(self._known)
+        self._known.update((word, self._before[word]) for word in fresh if word in self._before)
+        fresh = list(fresh.difference(self._before))
+        if not fresh:
             return
-        ids = np.array(self._tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ids = np.array(self._tokenizer.encode_batch_fast([" " + " ".join(fresh)], add_special_tokens=False)[0].ids, "<u4")
         data, starts = ids.tobytes(), 4 * np.flatnonzero(self._opens_word[ids])
-        self._known.update(zip(words, (data[a:b] for a, b in zip(starts, [*starts[1:], len(data)], strict=True)), strict=True))
+        self._known.update(zip(fresh, (data[a:b] for a, b in zip(starts, [*starts[1:], len(data)], strict=True)), strict=True))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -71,14 +76,18 @@ class WordwiseEncoder:
         found = dict(zip(whole, self._encode([texts[k] for k in whole]), strict=True))
         split = {k: text.split(" ") for k, text in enumerate(texts) if k not in found}
         heads = self._encode([words[0] for words in split.values()])
-        if len(self._known) > REMEMBERED_WORDS:
-            self._forget()
-        self._learn(list(set(chain.from_iterable(split.values())).difference(self._known)))
+        self._learn(set(chain.from_iterable(split.values())))
         for (k, words), head in zip(split.items(), heads, strict=True):
             found[k] = head + b"".join(map(self._known.__getitem__, words[1:]))
         return [found[k] for k in range(len(texts))]
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordwiseEncoder:
+    """One encoder for all tasks of a Python worker, so that words stay known."""
+    return WordwiseEncoder(path)
+
+
 class TierPacker:
     """Packs pieces ``(length, document, start)`` into full windows of several lengths."""
 
@@ -159,7 +168,7 @@ def pack(documents: DataFrame, tokenizer_file: str, window: int = 2048, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = WordwiseEncoder(tokenizer_file), TierPacker(window, shortest_tier)
+        encoder, packer = _encoder(tokenizer_file), TierPacker(window, shortest_tier)
         task = TaskContext.get().partitionId() << 40
         made = stepped = 0
         ids: list[bytes] = []
