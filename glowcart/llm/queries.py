@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowcart.llm import language, packing, quality
+from glowcart.llm import language, packing, quality, shingle_join
 from glowcart.sources.tables import load_table
 
 
@@ -41,3 +41,8 @@ def document_language(spark: SparkSession, root: str) -> DataFrame:
     trees = language.fit_languages(documents.where(fold(F.col("doc_id"), 4) != 2))
     found = language.identify(documents, trees)
     return found.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their five-word shingles."""
+    return shingle_join.similar_groups(load_table(spark, root, "documents"))
