@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glowcart.sources.tables import materialize
@@ -36,3 +38,29 @@ def components(links: DataFrame) -> DataFrame:
         stars = materialize(pointing_down(met.select("b", "lowest").toDF("a", "b").union(met.select("a", "lowest").toDF("a", "b"))), "links")
         before, now = now, state(stars)
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(stars.select("b", "b")).distinct()
+
+
+def linked_groups(shared: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Groups of members that are linked: ``node``, ``component`` for every member with a link.
+
+    ``shared(key, member)`` makes members with a common key candidates, and
+    ``verify`` returns those of its ``pairs(a, b)``, ``a < b``, that are links.
+
+    In a first round each member is compared with the smallest one under each
+    of its keys, which joins large groups of copies by few comparisons.  In a
+    second round, members under one key that aren't in one group yet are
+    compared, so no link between two groups is lost.
+    """
+    key = Window.partitionBy("key")
+    shared = shared.withColumn("lowest", F.min("member").over(key)).withColumn("highest", F.max("member").over(key))
+    shared = materialize(shared.where("lowest < highest").select("key", "member", "lowest"), "shared-keys")
+    nearest = materialize(shared.where("lowest < member").select(F.col("lowest").alias("a"), F.col("member").alias("b")).distinct(), "first-candidates")
+    links = materialize(verify(nearest), "first-links")
+
+    groups = components(links).select(F.col("node").alias("member"), "component")
+    placed = shared.select("key", "member").distinct().join(groups, "member", "left").withColumn("component", F.coalesce("component", "member"))
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    placed = materialize(placed.join(mixed, "key", "left_semi").select("key", "member", "component"), "open-keys")
+    one, other = placed.toDF("key", "a", "of_a"), placed.toDF("key", "b", "of_b")
+    rest = one.join(other, "key").where("a < b and of_a != of_b").select("a", "b").distinct().join(nearest, ["a", "b"], "left_anti")
+    return components(links.union(verify(materialize(rest, "further-candidates"))))

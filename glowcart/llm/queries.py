@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowcart.llm import language, packing, quality, shingle_join
+from glowcart.llm import language, line_dedup, packing, quality, shingle_join
 from glowcart.sources.tables import load_table
 
 
@@ -46,3 +46,8 @@ def document_language(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their five-word shingles."""
     return shingle_join.similar_groups(load_table(spark, root, "documents"))
+
+
+def repeated_document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of a document that repeats an earlier line up to two edits, with the place of the first one."""
+    return line_dedup.repeated_lines(load_table(spark, root, "documents", spread_out=False))
