@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowcart.llm import language, line_dedup, packing, quality, shingle_join
+from glowcart.llm import decontamination, language, line_dedup, packing, quality, shingle_join
 from glowcart.sources.tables import load_table
 
 
@@ -51,3 +51,8 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of a document that repeats an earlier line up to two edits, with the place of the first one."""
     return line_dedup.repeated_lines(load_table(spark, root, "documents", spread_out=False))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark passages that occur in documents, reworded ones included."""
+    return decontamination.leaks(load_table(spark, root, "documents"), spark.read.parquet(f"{root}/benchmark.parquet"))
