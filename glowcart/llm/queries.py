@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowcart.llm import decontamination, language, line_dedup, packing, quality, shingle_join
+from glowcart.llm import backoff_lm, decontamination, language, line_dedup, packing, quality, shingle_join
 from glowcart.sources.tables import load_table
 
 
@@ -56,3 +56,11 @@ def repeated_document_lines(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark passages that occur in documents, reworded ones included."""
     return decontamination.leaks(load_table(spark, root, "documents"), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under a model of six sevenths of them."""
+    documents = load_table(spark, root, "documents")
+    automaton, words = backoff_lm.fit(documents.where(fold(F.col("doc_id"), 7) != 2).select("text"))
+    scored = backoff_lm.score(documents, automaton, words)
+    return scored.select("doc_id", (fold(F.col("doc_id"), 7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(automaton.total).alias("train_tokens"), "base_score", "score")
