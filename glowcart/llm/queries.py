@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowcart.llm import backoff_lm, decontamination, language, line_dedup, packing, quality, shingle_join
+from glowcart.llm import backoff_lm, decontamination, language, line_dedup, packing, quality, shingle_join, vector_search
 from glowcart.sources.tables import load_table
 
 
@@ -64,3 +64,9 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     automaton, words = backoff_lm.fit(documents.where(fold(F.col("doc_id"), 7) != 2).select("text"))
     scored = backoff_lm.score(documents, automaton, words)
     return scored.select("doc_id", (fold(F.col("doc_id"), 7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(automaton.total).alias("train_tokens"), "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest embeddings to every fiftieth one."""
+    embeddings = load_table(spark, root, "embeddings")
+    return vector_search.nearest(embeddings, embeddings.where(F.col("vec_id") % 50 == 0))
