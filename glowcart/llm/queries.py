@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowcart.llm import backoff_lm, decontamination, language, line_dedup, packing, quality, shingle_join, vector_search
+from glowcart.llm import backoff_lm, decontamination, language, line_dedup, packing, personal_data, quality, shingle_join, vector_search
 from glowcart.sources.tables import load_table
 
 
@@ -70,3 +70,18 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest embeddings to every fiftieth one."""
     embeddings = load_table(spark, root, "embeddings")
     return vector_search.nearest(embeddings, embeddings.where(F.col("vec_id") % 50 == 0))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Emails, IP addresses, card and phone numbers in every document.
+
+    Counts and the checksum cover what patterns find; ``spans`` also holds
+    what the tagger adds.
+    """
+    documents = load_table(spark, root, "documents")
+    found = personal_data.find_personal_data(documents, personal_data.fit_tagger(documents))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    of_kind = lambda kind: F.size(F.filter("by_pattern", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    ranked = lambda s: F.struct(F.array_position(F.lit(list(personal_data.KINDS)), s["kind"]).alias("rank"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))
+    every = F.array_sort(F.transform(F.concat("by_pattern", "by_tagger"), ranked))
+    return found.select("doc_id", *map(of_kind, personal_data.KINDS), F.sha2(written(F.col("by_pattern")), 256).alias("base_sha256"), written(every).alias("spans"))
