@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from glowcart.functions.jsontext import field_list, unwrapped, wrapped_object
 from glowcart.functions.numbers import finite
 from glowcart.functions.timefmt import hour_label, iso_local_time, utc_hour_label
 from glowcart.schemas import RAW_EVENT_COLUMNS, RAW_EVENT_SCHEMA, SPECS, TableSpec
@@ -24,7 +25,7 @@ ROUTED_TAGS = tuple(s.tag for s in SPECS)
 # field as text also renders numbers, booleans and arrays, so the rare rows
 # whose tag is not a routed one, or whose payload does not start with "{",
 # are read a second time as variants to learn the JSON kind of the field.
-_ENVELOPE_DDL = "table string, data string"
+_ENVELOPE_DDL = "table: string, data: string"
 _KIND_DDL = "table variant, data variant"
 
 
@@ -38,8 +39,8 @@ def decode_envelopes(df: DataFrame, value_col: str = "value") -> DataFrame:
     """
     text = F.col(value_col).cast("string")
     kinds = F.from_json(text, _KIND_DDL)
-    tag_text = F.col("_env.table")
-    data_text = F.col("_env.data")
+    tag_text = unwrapped("_env")["table"]
+    data_text = unwrapped("_env")["data"]
     tag = F.when(tag_text.isin(list(ROUTED_TAGS)), tag_text).when(
         F.schema_of_variant(kinds.getField("table")) == "STRING", tag_text
     )
@@ -52,7 +53,7 @@ def decode_envelopes(df: DataFrame, value_col: str = "value") -> DataFrame:
     # filter on generator output above the generator.
     pair = F.struct(tag.alias("tag"), data.alias("data"))
     return (
-        df.withColumn("_env", F.from_json(text, _ENVELOPE_DDL))
+        df.withColumn("_env", wrapped_object(text, _ENVELOPE_DDL))
         .select(*df.columns, F.inline(F.array(pair)))
     )
 
@@ -80,9 +81,9 @@ def parse_payload(routed: DataFrame, spec: TableSpec) -> DataFrame:
     JSON number kind of the schema, so ``"3"`` or ``1.0`` for an integer gives
     null for that field alone while the other fields survive.
     """
-    payload = F.from_json(F.col("data"), spec.schema)
+    payload = unwrapped("_payload")
     rest = [c for c in routed.columns if c not in ("tag", "data")]
-    return routed.filter(F.col("tag") == spec.tag).select(
+    return routed.filter(F.col("tag") == spec.tag).withColumn("_payload", wrapped_object(F.col("data"), field_list(spec.schema))).select(
         *rest, *[_typed_field(payload.getField(c), spec.schema[c].dataType).alias(c) for c in spec.columns]
     )
 
@@ -100,14 +101,13 @@ def typed_events(routed: DataFrame) -> DataFrame:
     are null.
     """
     rest = [c for c in routed.columns if c not in ("tag", "data")]
-    payload = F.from_json(F.col("data"), RAW_EVENT_SCHEMA)
     cols = []
     for name in RAW_EVENT_COLUMNS:
         owners = [s.tag for s in SPECS if name in s.columns]
-        value = _typed_field(F.col("_p").getField(name), RAW_EVENT_SCHEMA[name].dataType)
+        value = _typed_field(unwrapped("_p")[name], RAW_EVENT_SCHEMA[name].dataType)
         cols.append(F.when(F.col("tag").isin(owners), value).alias(name))
     return (
-        routed.select(*rest, "tag", payload.alias("_p"))
+        routed.select(*rest, "tag", wrapped_object(F.col("data"), field_list(RAW_EVENT_SCHEMA)).alias("_p"))
         .select(*rest, F.col("tag").alias("raw_table"), *cols)
     )
 

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from glowcart.functions.jsontext import field_list, unwrapped, wrapped_object
 from glowcart.functions.numbers import finite, plain_decimal
 from glowcart.functions.timefmt import log_event_time, utc_date
 from glowcart.schemas import CLICK_LOG_FIELDS, CLICK_LOG_SCHEMA
@@ -35,7 +36,7 @@ def parse_logs(df: DataFrame, message_col: str = "message") -> DataFrame:
     their JSON kind (``session_actions`` an integer, ``session_duration``
     any number); text fields keep the JSON string as given.
     """
-    parsed = F.from_json(F.col(message_col), CLICK_LOG_SCHEMA)
+    parsed = unwrapped("_log")
     # The fields come out of a one-row generator so that filters on them
     # stay above the parse instead of being copied, parse included, into
     # the scan (which would parse each message twice).
@@ -45,7 +46,8 @@ def parse_logs(df: DataFrame, message_col: str = "message") -> DataFrame:
             for c in CLICK_LOG_FIELDS
         ]
     )
-    return df.select(*df.columns, F.inline(F.array(fields)))
+    read = df.withColumn("_log", wrapped_object(F.col(message_col), field_list(CLICK_LOG_SCHEMA)))
+    return read.select(*df.columns, F.inline(F.array(fields)))
 
 
 def with_geo(df: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Revenue is summed as a decimal so that the total is exact whatever the
-# order of the partial sums; 8 fractional digits hold any price in cents.
-REVENUE_PRICE_TYPE = "decimal(28,8)"
+# Prices and quantities that these types hold unchanged are multiplied and
+# summed as decimals, exactly and whatever the order of the partial sums.
+EXACT_PRICE_TYPE = "decimal(20,8)"
+EXACT_QUANTITY_TYPE = "decimal(10,0)"
 
 
 def dedupe(
@@ -76,27 +77,38 @@ def upsert(
     return joined.select(*out)
 
 
+def revenue(price: Column, quantity: Column) -> Column:
+    """The sum of ``price * quantity`` over rows where both are set, as a double; null without such rows.
+
+    The few lines that the exact types can't hold, such as prices of many
+    digits, are summed as doubles and added.
+    """
+    exact_price = price.try_cast(EXACT_PRICE_TYPE)
+    exact = F.when(exact_price.cast("double") == price, exact_price * quantity.try_cast(EXACT_QUANTITY_TYPE))
+    other = F.when(exact.isNull(), price * quantity)
+    sums = F.sum(exact).cast("double"), F.sum(other)
+    return F.coalesce(sums[0] + sums[1], *sums)
+
+
 def sales_summary(sales: DataFrame) -> DataFrame:
     """Units sold and revenue per product, as published to ``sales_aggregated``.
 
-    ``total_quantity_sold`` sums non-null quantities; ``total_revenue`` sums
-    ``price * quantity`` over rows where both are set, exactly, as a double.
+    ``total_quantity_sold`` sums non-null quantities; ``total_revenue`` is
+    their :func:`revenue`.
     Either is null for a group without such rows.  Partial aggregation runs
     before the shuffle, so a handful of hot products costs nothing extra.
     """
-    line = F.col("price").try_cast(REVENUE_PRICE_TYPE) * F.col("quantity")
     return sales.groupBy("product").agg(
         F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
-        F.sum(line).cast("double").alias("total_revenue"),
+        revenue(F.col("price"), F.col("quantity")).alias("total_revenue"),
     )
 
 
 def daily_sales_summary(sales: DataFrame, day: Column) -> DataFrame:
     """Units sold and revenue per product and day, summed like :func:`sales_summary`."""
-    line = F.col("price").try_cast(REVENUE_PRICE_TYPE) * F.col("quantity")
     return sales.groupBy("product", day.alias("day")).agg(
         F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
-        F.sum(line).cast("double").alias("total_revenue"),
+        revenue(F.col("price"), F.col("quantity")).alias("total_revenue"),
     )
 
 
@@ -113,7 +125,8 @@ def inventory_summary(inventory: DataFrame, threshold: int = 0) -> DataFrame:
 
 def orphan_sales(sales: DataFrame, users: DataFrame) -> DataFrame:
     """Sales whose non-null ``user_id`` matches no user record (repeats kept)."""
-    known = users.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
+    # Without a distinct() below the join, adaptive execution can split a hot user.
+    known = users.select("user_id").filter(F.col("user_id").isNotNull())
     return sales.filter(F.col("user_id").isNotNull()).join(known, "user_id", "left_anti").select(
         *sales.columns
     )
