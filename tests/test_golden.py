@@ -166,8 +166,8 @@ def test_first_per_group_matches_brute_force(spark):
 @pytest.mark.parametrize(
     "query,expected",
     [
-        ("Chrome, Lipstick, Stockholm 2023-09", {1: 4.7321, 4: 1.7657, 5: 0.1174, 2: 0.0825, 3: 0.0815}),
-        ("Safari, logout, Paris, 2023-08", {5: 2.7160, 2: 2.4309, 1: 1.3706, 4: 0.9247, 3: 0.0815}),
+        ("opera bb brushes", {2: 2.6292}),
+        ("who bought with Firefox on an iPad?", {4: 1.3318, 3: 1.2978}),
         ("lipstik", {4: 0.7209, 1: 0.6850}),
         ("pairs", {2: 1.4698}),
         ("bc", {}),
@@ -216,19 +216,29 @@ def test_dedup_does_not_depend_on_partitioning(spark, rows, parts):
     assert_same_rows(many, one)
 
 
-def test_join_lemmatizer_matches_inline_map(spark, logs):
-    from glowcart.functions.text import inline_lemma_map, lemmatize_by_join, lemmatized_text
+def test_lemmatizer_and_lemmatized_postings(spark, logs):
+    from brute_force_search import Corpus, lemma_dict
+    from brute_force_search import lemmatize as plain_lemmatize
+    from glowcart.functions.text import lemmatize
 
-    lexicon = spark.createDataFrame(
-        [("searches", "search"), ("leaves", "leaf"), ("leaves", "leave"), ("Views", "view"), ("logout", "log out")],
-        "form string, lemma string",
-    )
-    docs = logs.select("log_id", "message").unionByName(
-        spark.createDataFrame([(9, None), (10, "!!! ---")], "log_id long, message string")
-    )
-    by_map = docs.withColumn("p", lemmatized_text(F.col("message"), inline_lemma_map(lexicon)))
-    by_join = lemmatize_by_join(docs, "log_id", "message", "p", lexicon)
-    assert_same_rows(rows_of_spark(by_join.select("log_id", "p")), rows_of_spark(by_map.select("log_id", "p")))
+    forms = [("searches", "search"), ("leaves", "leaf"), ("leaves", "leave"), ("Views", "view"), ("logout", "log out"), ("event", "!")]
+    lexicon = spark.createDataFrame(forms, "form string, lemma string")
+    rows = [(r.log_id, r.message) for r in logs.select("log_id", "message").collect()] + [(9, None), (10, "!!! ---"), (11, "Event logout event")]
+    docs = spark.createDataFrame(rows, "log_id long, message string")
+    expected = [(k, plain_lemmatize(m, lemma_dict(forms))) for k, m in rows]
+    assert_same_rows(rows_of_spark(lemmatize(docs, "log_id", "message", "p", lexicon).select("log_id", "p")), expected)
+    index = se.build_index(docs, "log_id", {"message": tokens(F.col("message"))}, lemmatized={"p": "message"}, lexicon=lexicon)
+    corpus = Corpus({k: {"p": text} for k, text in expected})
+    postings = [(t, k, n, corpus.dl["p"][k]) for k, counts in corpus.tf["p"].items() for t, n in counts.items()]
+    assert_same_rows(rows_of_spark(index.postings.filter("field = 'p'").select("term", "log_id", "tf", "dl")), postings)
+    stats = {r.field: (r.docs, r.terms) for r in index.fields.collect()}
+    assert stats["p"] == (corpus.n["p"], len(corpus.df["p"]))
+
+
+def test_a_field_without_tokens_has_statistics(spark):
+    docs = spark.createDataFrame([(1, None), (2, "--")], "log_id long, message string")
+    index = se.build_index(docs, "log_id", {"message": tokens(F.col("message"))}, stored=False)
+    assert rows_of_spark(index.fields) == [("message", 0, None, 0)]
 
 
 @settings(max_examples=5, deadline=None)
