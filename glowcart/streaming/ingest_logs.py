@@ -3,7 +3,7 @@
 Each message is parsed with the explicit log schema, keeps its raw text,
 gains latitude, longitude and a region label, and is written as Parquet
 partitioned by its UTC arrival date.  Writing goes through ``foreachBatch``
-with a dynamic overwrite of the batch's own ``(log_date, batch_id)``
+with a dynamic overwrite of the batch's own ``(log_date, stream, batch_id)``
 partitions, so a replayed batch rewrites the same files and daily
 partitions can later be dropped by retention.
 """
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from glowcart.operators import logs as lg
 from glowcart.schemas import CLICK_LOG_FIELDS, CLICK_LOG_SCHEMA, LOG_TOPIC_SCHEMA
 from glowcart.sources.tables import spread
-from glowcart.sources.topics import TopicSource, read_topic
+from glowcart.sources.topics import TopicSource, read_topic, stream_id
 
 STORED_COLUMNS = ["log_id", "message", *CLICK_LOG_FIELDS, "latitude", "longitude", "region"]
 
@@ -31,6 +31,7 @@ LOG_STORE_SCHEMA = T.StructType(
         T.StructField("longitude", T.DoubleType()),
         T.StructField("region", T.StringType()),
         T.StructField("log_date", T.DateType()),
+        T.StructField("stream", T.StringType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )
@@ -46,10 +47,10 @@ def write_log_batch(batch: DataFrame, batch_id: int, log_root: str) -> None:
     """``foreachBatch`` body: one batch into its daily partitions, replay-safe."""
     (
         enrich_logs(spread(batch))
-        .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .withColumns({"stream": F.lit(stream_id(batch)), "batch_id": F.lit(batch_id).cast("long")})
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("log_date", "batch_id")
+        .partitionBy("log_date", "stream", "batch_id")
         .parquet(log_root)
     )
 
