@@ -24,6 +24,8 @@ from glowcart.sources.tables import materialize
 SHORTEST_LINE = 40
 #: A line is frequent if it makes up more than this share of all lines; there are at most 1 / share such lines.
 FREQUENT_SHARE = 0.001
+#: Letters whose counts tell unlike candidates apart before their distance is computed.
+COUNTED_LETTERS = "etaoinshrdlucmgfpbvwykqz .,|éèöüñó"
 
 
 def edit_distance_within(one: Column, other: Column, limit: int) -> Column:
@@ -97,6 +99,11 @@ def segment_keys(line: Column, distance: int) -> Column:
     return F.array(*keys)
 
 
+def letter_counts(line: Column) -> Column:
+    """How often each of ``COUNTED_LETTERS`` occurs."""
+    return F.array(*(F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit(""))) for letter in COUNTED_LETTERS))
+
+
 def repeated_lines(documents: DataFrame, distance: int = 2, shortest: int = SHORTEST_LINE) -> DataFrame:
     """Lines of ``documents(doc_id, text)`` that repeat an earlier one, up to ``distance`` edits.
 
@@ -118,15 +125,23 @@ def repeated_lines(documents: DataFrame, distance: int = 2, shortest: int = SHOR
     once = lines.join(F.broadcast(frequent), "line_id", "left").where(F.col("first").isNull() | (F.col("first") == place))
     keys = once.select(F.explode(segment_keys(F.col("line"), distance)).alias("key"), F.col("line_id").alias("member"))
 
+    texts: list[DataFrame] = []
+
+    def describe(members: DataFrame) -> DataFrame:
+        wanted = members.withColumnRenamed("member", "line_id").join(known, "line_id").select("line_id", "first.*").toDF("line_id", "doc_id", "line_number")
+        found = lines.join(wanted, ["line_id", "doc_id", "line_number"], "left_semi").dropDuplicates(["line_id"])
+        texts.append(materialize(found.select(F.col("line_id").alias("member"), "line"), "candidate-lines"))
+        return texts[0].select("member", letter_counts(F.col("line")).alias("sketch"))
+
+    def possible(one: Column, other: Column) -> Column:
+        """An edit changes at most two counts by one."""
+        return sum(F.abs(one[k] - other[k]) for k in range(len(COUNTED_LETTERS))) <= 2 * distance
+
     def verify(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct().join(known, "line_id").select("line_id", "first.*")
-        wanted = wanted.toDF("line_id", "doc_id", "line_number")
-        texts = lines.join(wanted, ["line_id", "doc_id", "line_number"], "left_semi").dropDuplicates(["line_id"]).select("line_id", "line")
-        texts = materialize(texts, "candidate-lines")
-        both = pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "other"), "b")
+        both = pairs.join(texts[0].toDF("a", "one"), "a").join(texts[0].toDF("b", "other"), "b")
         return both.where(edit_distance_within(F.col("one"), F.col("other"), distance)).select("a", "b")
 
-    groups = linked_groups(keys, verify).toDF("line_id", "group")
+    groups = linked_groups(keys, describe, possible, verify).toDF("line_id", "group")
     firsts = known.join(groups, "line_id", "left").withColumn("group", F.coalesce("group", "line_id"))
     first = firsts.groupBy("group").agg(F.min("first").alias("first"), F.sum("times").alias("times")).where("times > 1")
     first = materialize(firsts.select("line_id", "group").join(first, "group").select("line_id", "first.*"), "first-places")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glowcart.sources.tables import materialize
@@ -40,27 +40,44 @@ def components(links: DataFrame) -> DataFrame:
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(stars.select("b", "b")).distinct()
 
 
-def linked_groups(shared: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(
+    shared: DataFrame,
+    describe: Callable[[DataFrame], DataFrame],
+    possible: Callable[[Column, Column], Column],
+    verify: Callable[[DataFrame], DataFrame],
+    thin: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Groups of members that are linked: ``node``, ``component`` for every member with a link.
 
-    ``shared(key, member)`` makes members with a common key candidates, and
+    ``shared(key, member)`` makes members with a common key candidates.
+    ``describe`` gets the ``member`` of every candidate and returns it with a
+    short ``sketch``; pairs whose sketches aren't ``possible`` can't be links.
     ``verify`` returns those of its ``pairs(a, b)``, ``a < b``, that are links.
 
-    In a first round each member is compared with the smallest one under each
-    of its keys, which joins large groups of copies by few comparisons.  In a
+    In a first round each member is compared with one other, the smallest one
+    under most of its keys, which joins large groups of copies by few comparisons.  In a
     second round, members under one key that aren't in one group yet are
-    compared, so no link between two groups is lost.
+    compared, so no link between two groups is lost.  Before that, ``thin``
+    may drop rows of ``shared`` that no link needs.
     """
     key = Window.partitionBy("key")
     shared = shared.withColumn("lowest", F.min("member").over(key)).withColumn("highest", F.max("member").over(key))
-    shared = materialize(shared.where("lowest < highest").select("key", "member", "lowest"), "shared-keys")
-    nearest = materialize(shared.where("lowest < member").select(F.col("lowest").alias("a"), F.col("member").alias("b")).distinct(), "first-candidates")
-    links = materialize(verify(nearest), "first-links")
+    shared = materialize(shared.where("lowest < highest").drop("highest").distinct(), "shared-keys")
+    sketches = materialize(describe(shared.select("member").distinct()).select("member", "sketch"), "sketches")
+    one, other = sketches.toDF("a", "one"), sketches.toDF("b", "other")
+    alike = possible(F.col("one"), F.col("other"))
+
+    nearest = shared.where("lowest < member").groupBy(F.col("lowest").alias("a"), F.col("member").alias("b")).agg(F.count("*").alias("times"))
+    nearest = nearest.groupBy("b").agg(F.max(F.struct("times", "a")).alias("best")).select("best.a", "b")
+    nearest = nearest.join(one, "a").join(other, "b").where(alike).select("a", "b")
+    links = materialize(verify(materialize(nearest, "first-candidates")), "first-links")
 
     groups = components(links).select(F.col("node").alias("member"), "component")
-    placed = shared.select("key", "member").distinct().join(groups, "member", "left").withColumn("component", F.coalesce("component", "member"))
+    placed = shared.drop("lowest").join(groups, "member", "left").withColumn("component", F.coalesce("component", "member"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    placed = materialize(placed.join(mixed, "key", "left_semi").select("key", "member", "component"), "open-keys")
-    one, other = placed.toDF("key", "a", "of_a"), placed.toDF("key", "b", "of_b")
-    rest = one.join(other, "key").where("a < b and of_a != of_b").select("a", "b").distinct().join(nearest, ["a", "b"], "left_anti")
+    placed = thin(placed.join(mixed, "key", "left_semi")).select("key", "member", "component").distinct()
+    placed = materialize(placed.join(sketches, "member").select("key", "member", "component", "sketch"), "open-keys")
+    one, other = placed.toDF("key", "a", "of_a", "one"), placed.toDF("key", "b", "of_b", "other")
+    met = (one["key"] == other["key"]) & (F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")) & alike
+    rest = one.join(other, met).select("a", "b").distinct()
     return components(links.union(verify(materialize(rest, "further-candidates"))))

@@ -17,7 +17,8 @@ An empty segment is shared by chance and yields no signature.  A set whose
 empty segments weigh less than what the allocation has to spare is found all
 the same.  The few others are also hashed by a second seed, then a third, and
 what is still left after the last one is indexed with its empty segments, so
-that no link is lost.
+that no link is lost.  In the same way, a set does without signatures that
+many sets share, such as those of a common passage, if it can spare them.
 
 Sharing a signature makes a candidate; every candidate is verified on whole
 sets.  Shingles and sets are compared as 64-bit hashes.
@@ -31,11 +32,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from glowcart.llm.links import components
+from glowcart.llm.links import linked_groups
 from glowcart.llm.wordhash import mix, slices, word_hashes
 from glowcart.sources.tables import materialize
 
@@ -45,6 +46,10 @@ SEEDS = 3
 CHANCE_MATCH_COST = 600
 #: Bits of the filter that keeps texts without candidates out of the verification.
 SIEVE_BITS = 1 << 22
+#: A signature that more sets share is common.
+COMMON_KEY = 10
+#: Places of a set's parity, which tells most unlike sets apart without their elements.
+PARITY_BITS = 1024
 _SCALE = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -126,9 +131,18 @@ def _first_band(size: int, percent: int) -> int:
     return number
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The signatures of a set; similar sets that differ share at least one."""
-    found = []
+def signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The signatures of a set, and a tag for each; similar sets that differ share at least one.
+
+    A tag holds the band and seed, the weight of signatures that the set can
+    do without there, and the signature's own weight.
+    """
+    found, tags = [], []
+
+    def add(values: np.ndarray, weight: np.ndarray, salt: int, spare: int) -> None:
+        found.append(mix(values))
+        tags.append((salt << 32) + (spare << 2) + weight)
+
     for number, own in bands_of(len(shingles), percent):
         if own.high * 2 * (100 - percent) < 100 + percent:
             continue  # similar sets of this size are equal
@@ -142,52 +156,80 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
             values = mix(values)
             sums = np.add.reduceat(values, starts)
             name = mix(np.arange(segments, dtype=np.uint64) + (salt << np.uint64(32)))
-            found.append(mix(sums + name[filled]))
             pairs = filled < own.one_deletion
-            within = np.repeat(pairs & (sizes > 1), sizes)
-            if within.any():
-                found.append(mix(np.repeat(sums, sizes)[within] - values[within] + name[segment[within]]))
             empty_exact = own.exact - int((~pairs).sum())
             nearly_empty = own.one_deletion - int((sizes[pairs] > 1).sum())
-            if empty_exact + 2 * nearly_empty < own.spare:
+            spare = max(own.spare - empty_exact - 2 * nearly_empty, 0)
+            add(sums + name[filled], 1 + pairs, int(salt[0]), spare)
+            within = np.repeat(pairs & (sizes > 1), sizes)
+            if within.any():
+                add(np.repeat(sums, sizes)[within] - values[within] + name[segment[within]], np.full(int(within.sum()), 2), int(salt[0]), spare)
+            if spare:
                 break
         else:
             empty = np.setdiff1d(np.arange(segments), filled)
             single = filled[pairs & (sizes == 1)]
-            found.append(mix(name[np.append(empty, single)]))
-    return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
+            empty = np.append(empty, single)
+            add(name[empty], np.ones(len(empty), np.int64), int(salt[0]), 0)
+    return (np.concatenate(found), np.concatenate(tags)) if found else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+
+
+def without_common_keys(rows: DataFrame) -> DataFrame:
+    """Drop common keys from the ``rows(key, member, tag)`` of members that can spare all of theirs.
+
+    A similar pair shares keys of at least the weight that its better placed
+    member can spare; if that member's common keys weigh less, the pair also
+    shares one that isn't common.
+    """
+    band, spare, weight = F.shiftright("tag", 32), F.shiftright("tag", 2).bitwiseAND(F.lit((1 << 30) - 1)), F.col("tag").bitwiseAND(F.lit(3))
+    rows = rows.withColumn("common", F.count("*").over(Window.partitionBy("key")) > COMMON_KEY).withColumn("band", band)
+    needed = F.sum(F.when(F.col("common"), weight).otherwise(0)).over(Window.partitionBy("member", "band")) >= spare
+    return rows.withColumn("needed", needed).where(~F.col("common") | F.col("needed"))
+
+
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the set's elements falls to each of ``PARITY_BITS`` places, as 64-bit numbers.
+
+    Two sets differ in at least as many elements as their parities do in bits.
+    """
+    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
 
 
 def described(documents: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``set_id`` of every row."""
+    """``doc_id``, ``n_shingles``, ``set_id`` and ``parity`` of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), set_id(s)) for s in shingle_sets(batch.column("text"), words)]
-            counts, ids = zip(*found, strict=True) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.int64())], ["doc_id", "n_shingles", "set_id"])
+            found = [(len(s), set_id(s), parity(s)) for s in shingle_sets(batch.column("text"), words)]
+            counts, ids, parities = zip(*found, strict=True) if found else ((), (), ())
+            columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.int64()), pa.array(parities, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "parity"])
 
     rows = documents.select("doc_id", "text")
-    return rows.mapInArrow(run, T.StructType([rows.schema["doc_id"], T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType())]))
+    return rows.mapInArrow(run, T.StructType([rows.schema["doc_id"], T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType()), T.StructField("parity", T.ArrayType(T.LongType()))]))
 
 
 def indexed(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """``signature`` and ``set_id`` for all sets; a task writes those of equal sets once."""
+    """Signatures as ``key``, set ids as ``member`` and the ``tag``, for all sets; a task writes those of equal sets once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            found, owners = [np.zeros(0, np.uint64)], []
-            for shingles in shingle_sets(batch.column("text"), words):
-                own = set_id(shingles)
-                if len(shingles) and own not in seen:
-                    seen.add(own)
-                    found.append(signatures(shingles, percent))
-                    owners.append((own, len(found[-1])))
-            ids, counts = np.array(owners, np.int64).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).astype(np.int64)), pa.array(np.repeat(ids, counts))], ["signature", "set_id"])
-
-    return documents.select("text").mapInArrow(run, "signature long, set_id long")
+            for first in range(0, len(batch), 2000):
+                keys, tags, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
+                for shingles in shingle_sets(batch.column("text").slice(first, 2000), words):
+                    own = set_id(shingles)
+                    if len(shingles) and own not in seen:
+                        seen.add(own)
+                        for column, part in zip((keys, tags), signatures(shingles, percent), strict=True):
+                            column.append(part)
+                        owners.append((own, len(keys[-1])))
+                ids, counts = np.array(owners, np.int64).reshape(-1, 2).T
+                columns = np.concatenate(keys).view(np.int64), np.repeat(ids, counts), np.concatenate(tags)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "member", "tag"])
+
+    return documents.select("text").mapInArrow(run, "key long, member long, tag long")
 
 
 def sieve(ids: DataFrame) -> np.ndarray:
@@ -197,6 +239,13 @@ def sieve(ids: DataFrame) -> np.ndarray:
     return np.packbits(bits)
 
 
+def possible(one: Column, other: Column, percent: int) -> Column:
+    """Whether two sets may be similar by ``n_shingles`` and ``parity``: their parities differ in no more bits than the sets may."""
+    differing = sum(F.bit_count(one["parity"][k].bitwiseXOR(other["parity"][k])) for k in range(PARITY_BITS // 64))
+    least = F.greatest(F.abs(one["n_shingles"] - other["n_shingles"]), differing)
+    return least * (100 + percent) <= (one["n_shingles"] + other["n_shingles"]) * (100 - percent)
+
+
 def verified(documents: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those ``pairs(a, b)`` of set ids whose sets are similar enough, compared as whole sets.
 
@@ -246,31 +295,21 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     are linked with nothing.  Rows without an id take no part and have no
     component; rows that share an id are grouped by their own texts.
 
-    Equal sets count as one set from the start.  In a first round each set is
-    compared with the smallest one that shares a signature with it, which
-    joins large groups of near copies by few comparisons.  In a second round,
-    sets that share a signature and aren't in one group yet are compared.
+    Equal sets count as one set from the start.
     """
     rows = materialize(described(documents, words), "shingle-counts")
-    sets = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null")
-    group = Window.partitionBy("signature")
-    shared = indexed(documents, words, percent).withColumn("lowest", F.min("set_id").over(group)).withColumn("highest", F.max("set_id").over(group))
-    shared = materialize(shared.where("lowest < highest").select("signature", "set_id", "lowest"), "shared-signatures")
-    nearest = materialize(shared.where("lowest < set_id").select(F.col("lowest").alias("a"), F.col("set_id").alias("b")).distinct(), "first-candidates")
-    links = materialize(verified(documents, sets, nearest, words, percent), "first-links")
-
-    groups = components(links).select(F.col("node").alias("set_id"), "component")
-    placed = shared.select("signature", "set_id").distinct().join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("signature")
-    placed = materialize(placed.join(mixed, "signature", "left_semi"), "open-signatures")
-    one, other = placed.toDF("signature", "a", "of_a"), placed.toDF("signature", "b", "of_b")
-    rest = one.join(other, "signature").where("a < b and of_a != of_b").select("a", "b").distinct().join(nearest, ["a", "b"], "left_anti")
-    links = links.union(verified(documents, sets, materialize(rest, "further-candidates"), words, percent))
-
-    named = sets.select("set_id", F.col("doc_id").alias("smallest"))
-    ends = links.join(named.toDF("a", "doc_a"), "a").join(named.toDF("b", "doc_b"), "b").select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
-    merged = components(ends)
-    found = named.join(merged, F.col("smallest") == F.col("node"), "left").select("set_id", F.coalesce("component", "smallest").alias("component_id"))
+    sets = rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity"))
+    sets = materialize(sets, "distinct-sets")
+    sketches = sets.select(F.col("set_id").alias("member"), F.struct("n_shingles", "parity").alias("sketch"))
+    groups = linked_groups(
+        indexed(documents.where("doc_id is not null"), words, percent),
+        lambda members: members.join(sketches, "member"),
+        lambda one, other: possible(one, other, percent),
+        lambda pairs: verified(documents, sets, pairs, words, percent),
+        without_common_keys,
+    ).toDF("set_id", "group")
+    found = sets.select("set_id", "doc_id").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
+    found = found.select("set_id", "group").join(found.groupBy("group").agg(F.min("doc_id").alias("component_id")), "group").drop("group")
     return (
         rows.join(found, "set_id", "left")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component_id")), F.col("doc_id"))).alias("component_id"))
