@@ -322,4 +322,4 @@ def keep_one_of_each_group(documents: DataFrame, words: int = 5, percent: int =
     Rows without an id or without words stay.
     """
     dropped = similar_groups(documents, words, percent).where("component_id < doc_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti")
+    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
