@@ -36,7 +36,7 @@ from glowcart.schemas import (
     WAREHOUSE_COLUMNS,
 )
 from glowcart.sources.rawzone import read_raw
-from glowcart.sources.tables import materialize, parallelism
+from glowcart.sources.tables import materialize
 
 # Tables stored by the day of the event time in their key.
 DAY_PARTITIONED = {"sales": "timestamp", "inventory": "timestamp"}
@@ -67,10 +67,10 @@ def by_day(df: DataFrame, table: str) -> DataFrame:
 
     Each task then holds a contiguous run of days, so a write makes about
     one file per day plus one per task, and a large day is still split
-    between tasks by its keys.
+    between tasks by its keys.  Adaptive execution sets the number of tasks
+    by the size of the data.
     """
-    key = SPEC_BY_TABLE[table].keys[0]
-    return df.repartitionByRange(parallelism(df.sparkSession), DAY_COLUMN, key)
+    return df.repartitionByRange(DAY_COLUMN, SPEC_BY_TABLE[table].keys[0])
 
 
 def _version_dir(warehouse_root: str, table: str) -> str:
@@ -124,14 +124,19 @@ def merge_touched_days(
     spark: SparkSession,
     name: str,
     table: str,
+    events: DataFrame,
     updates: DataFrame,
     keys,
     null_safe: bool,
 ) -> None:
-    """Upsert ``updates`` into a day-partitioned table, rewriting only the days they touch."""
+    """Upsert ``updates`` into a day-partitioned table, rewriting only the days they touch.
+
+    The day is part of the key, so the days are read from the raw ``events``
+    that the updates were reduced from, without reducing them twice.
+    """
     cols = WAREHOUSE_COLUMNS[table]
     day = day_of(F.col(DAY_PARTITIONED[table]))
-    touched = [r[DAY_COLUMN] for r in updates.select(day.alias(DAY_COLUMN)).distinct().collect()]
+    touched = [r[DAY_COLUMN] for r in events.select(day.alias(DAY_COLUMN)).distinct().collect()]
     if not touched:
         return
     current = spark.table(name).filter(F.col(DAY_COLUMN).isin(touched)).select(*cols)
@@ -181,7 +186,7 @@ def refresh_warehouse(
         name = f"{db}.{spec.table}"
         cols = WAREHOUSE_COLUMNS[spec.table]
         if spec.table in DAY_PARTITIONED:
-            merge_touched_days(spark, name, spec.table, updates, spec.keys, null_safe)
+            merge_touched_days(spark, name, spec.table, raw[spec.table], updates, spec.keys, null_safe)
         else:
             merged = wh.upsert(spark.table(name), updates.select(*cols), spec.keys, null_safe, cols)
             replace_contents(spark, name, merged, warehouse_root, spec.table)

@@ -235,6 +235,16 @@ def test_lemmatizer_and_lemmatized_postings(spark, logs):
     assert stats["p"] == (corpus.n["p"], len(corpus.df["p"]))
 
 
+def test_two_searches_share_a_stored_index(spark, tmp_path):
+    docs = spark.createDataFrame([(i + 1, m) for i, m in enumerate(LOGS)], "log_id long, message string")
+    se.save_index(se.build_index(docs, "log_id", {"message": tokens(F.col("message"))}), str(tmp_path / "index"))
+    index = se.open_index(spark, str(tmp_path / "index"), "log_id")
+    for text, expected in (("lipstik", [4, 1]), ("pairs", [2]), ("bc", [])):
+        hits, count = se.search(index, text)
+        assert [r.log_id for r in hits.orderBy("rank").collect()] == expected and count == len(expected)
+    assert se.search(index, "event", 2)[1] == 5
+
+
 def test_a_field_without_tokens_has_statistics(spark):
     docs = spark.createDataFrame([(1, None), (2, "--")], "log_id long, message string")
     index = se.build_index(docs, "log_id", {"message": tokens(F.col("message"))}, stored=False)
