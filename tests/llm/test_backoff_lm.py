@@ -51,6 +51,16 @@ def test_scores(spark, monkeypatch, states):
         assert math.isclose(sum(map(math.exp, added)), 1, rel_tol=1e-6)
 
 
+def test_rare_words_and_pairs_score_as_frequent_ones(spark, monkeypatch):
+    train = spark.createDataFrame([(t,) for t in made_up_texts(1, 500)], "text string").repartition(3)
+    fresh = spark.createDataFrame(list(enumerate(made_up_texts(2, 80))), "doc_id long, text string")
+    scores = []
+    for states in (1_000_000, 50, 1):  # all, some and none of the words and pairs are sent to every task
+        monkeypatch.setattr("glowcart.llm.backoff_lm.STATES", states)
+        scores.append([r.score for r in score(fresh, *fit(train)).orderBy("doc_id").collect()])
+    assert np.allclose(scores[0], scores[1], rtol=1e-9) and np.allclose(scores[0], scores[2], rtol=1e-9)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, 1), (1, "a a", 2), (1, "a a", 3), (None, "b", 4), (2, "c " * 500_000, 5)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, score int")
