@@ -3,8 +3,9 @@
 Patterns find emails, IP addresses, card numbers and phone numbers.  Their
 finds in a sample of the corpus, some rewritten with other separators, teach a
 bidirectional LSTM with CRF transitions.  It tags overlapping windows of all
-stretches that hold a digit or an at sign, as every kind of find must; each
-character takes its tag from the window in whose middle it lies.  A tagged
+stretches that hold a digit, an at sign or a written "at" before a domain, as
+every kind of find must; each character takes its tag from the window in whose
+middle it lies.  A tagged
 stretch is added if it passes the checks of its kind and overlaps no other
 find.
 """
@@ -36,7 +37,8 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_TRIGGER = re.compile(r"[0-9@]")
+# A part of a domain has 63 characters at most.
+_TRIGGER = re.compile(r"[0-9@]|(?:\(at\)|\[at\]|\bat\b)(?= ?[A-Za-z0-9-]{1,63}\.[A-Za-z0-9-])")
 _DIGITS = re.compile(r"[0-9]+")
 
 Span = tuple[int, int, int]  # kind, start, end
@@ -84,7 +86,7 @@ def matches(text: str, checked: bool = True) -> list[Span]:
 def _rewritten(rng: random.Random, kind: int, text: str) -> str:
     """The same find written another way."""
     if kind == 0:
-        return text.replace("@", rng.choice(["(at)", "[at]", " @ ", " at "]))
+        return text.replace("@", rng.choice(["(at)", "[at]", " (at) ", " [at] ", " @ ", " at "]))
     if kind == 1:
         return text.replace(".", rng.choice([" . ", "[.]", ","]))
     digits = _digits(text)

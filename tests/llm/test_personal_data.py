@@ -72,6 +72,11 @@ def test_finds_other_spellings_and_odd_rows(spark):
     got = {r.doc_id: r for r in find_personal_data(spark.createDataFrame([(*r, 1) for r in odd], "doc_id long, text string, spans int"), tagger).collect()}
     assert [len(got[k].by_pattern) for k in (1, 2, None, 3, 4, 5)] == [0, 0, 1, 0, 0, 1]
     assert [(s.kind, s.end - s.start) for s in got[4].by_tagger] == [("card", 19)] and not got[3].by_tagger
+    for at in ("(at)", "[at]", " (at) ", " [at] ", " at "):  # neither a digit nor an at sign anywhere
+        texts = [(k, f"{' '.join(word() for _ in range(30))} {word()}.{word()}{at}mail.example.com {' '.join(word() for _ in range(30))}") for k in range(20)]
+        spans = [r.by_tagger for r in find_personal_data(spark.createDataFrame(texts, "doc_id long, text string"), tagger).orderBy("doc_id").collect()]
+        right = sum([(s.kind, text[s.start : s.end]) for s in own] == [("email", text.split(" ", 30)[30].split("example.com")[0] + "example.com")] for own, (_, text) in zip(spans, texts, strict=True))
+        assert right >= 18, (at, right)
     assert set(KINDS) == {"email", "ip", "card", "phone"}
     nothing = spark.createDataFrame([], "doc_id long, text string")
     assert fit_tagger(nothing) is None and find_personal_data(nothing, None).count() == 0
