@@ -8,19 +8,23 @@ of a line that is 0 to ``distance`` characters shorter can lie.  Lines that
 share a key are candidates; a banded bit-parallel edit distance decides.
 
 Equal lines count as one from the start.
+
+Short lines repeat by chance, so they only count as part of a repeated passage:
+when they equal an earlier line and no other text parts them from a longer line
+that repeats.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glowcart.llm.links import linked_groups
 from glowcart.sources.tables import materialize
 
-#: Shorter lines repeat by chance and are left alone.
+#: Shorter lines count only within repeated passages.
 SHORTEST_LINE = 40
 #: A line is frequent if it makes up more than this share of all lines; there are at most 1 / share such lines.
 FREQUENT_SHARE = 0.001
@@ -110,7 +114,8 @@ def repeated_lines(documents: DataFrame, distance: int = 2, shortest: int = SHOR
     Returns ``doc_id``, ``line_number`` (from 0), ``first_doc_id`` and
     ``first_line_number``.  Links between lines carry on: a line belongs to
     the first line, by id and number, that links lead to.  Lines with fewer
-    than ``shortest`` characters never count.  Rows without an id or text
+    than ``shortest`` characters count if they equal an earlier one and only
+    repeated or blank lines stand between them and a longer repeated line.  Rows without an id or text
     take no part; of rows that share an id, equal places count once.
     """
     if shortest < 3 * (distance + 1):
@@ -146,13 +151,31 @@ def repeated_lines(documents: DataFrame, distance: int = 2, shortest: int = SHOR
     first = firsts.groupBy("group").agg(F.min("first").alias("first"), F.sum("times").alias("times")).where("times > 1")
     first = materialize(firsts.select("line_id", "group").join(first, "group").select("line_id", "first.*"), "first-places")
     repeated = F.struct("doc_id", "line_number") > F.struct("first_doc_id", "first_line_number")
-    return places.join(first, "line_id").where(repeated).select("doc_id", "line_number", "first_doc_id", "first_line_number").distinct()
+    found = places.join(first, "line_id").where(repeated).select("doc_id", "line_number", "first_doc_id", "first_line_number").distinct()
+    found = materialize(found, "repeated-lines")
+    return found.union(_short_lines_within(documents.where("doc_id is not null"), found, shortest))
+
+
+def _short_lines_within(documents: DataFrame, repeated: DataFrame, shortest: int) -> DataFrame:
+    """Short lines that equal an earlier one, in runs of repeated lines that hold one of ``repeated``."""
+    lines = _lines(documents, 1).where(F.col("line").rlike(r"\S"))
+    short = materialize(lines.where(F.length("line") < shortest).select("doc_id", "line_number", "line_id"), "short-lines")
+    place = F.struct("doc_id", "line_number")
+    firsts = short.groupBy("line_id").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("line_id", "first")
+    again = short.join(firsts, "line_id").where(place > F.col("first")).select("doc_id", "line_number", "first.*", F.lit(False).alias("long")).distinct()
+    marked = repeated.withColumn("long", F.lit(True)).union(again)
+    own = lines.select("doc_id", "line_number").distinct().join(repeated.select("doc_id").distinct(), "doc_id", "left_semi")
+    # Every line that doesn't repeat begins a new run.
+    run = F.count_if(F.col("long").isNull()).over(Window.partitionBy("doc_id").orderBy("line_number"))
+    runs = own.join(marked, ["doc_id", "line_number"], "left").withColumn("run", run).where("long is not null")
+    within = runs.withColumn("passage", F.max("long").over(Window.partitionBy("doc_id", "run"))).where("passage and not long")
+    return within.select(*repeated.columns)
 
 
 def drop_repeated_lines(documents: DataFrame, distance: int = 2, shortest: int = SHORTEST_LINE) -> DataFrame:
     """``documents`` without the lines that repeat an earlier one; other columns are unchanged.
 
-    A document of which nothing is left goes; one that had no text stays.
+    A document of which nothing but blank lines is left goes; one that had no text stays.
     """
     repeated = repeated_lines(documents, distance, shortest)
     numbers = repeated.groupBy("doc_id").agg(F.collect_set("line_number").alias("repeated_numbers"))
@@ -160,4 +183,4 @@ def drop_repeated_lines(documents: DataFrame, distance: int = 2, shortest: int =
     joined = documents.join(numbers.withColumnRenamed("doc_id", "repeated_in"), F.col("doc_id") == F.col("repeated_in"), "left")
     text = F.when(F.col("repeated_in").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     others = [text.alias("text") if name == "text" else documents[name] for name in documents.columns]
-    return joined.where(F.col("repeated_in").isNull() | (F.size(kept) > 0)).select(*others)
+    return joined.where(F.col("repeated_in").isNull() | F.exists(kept, lambda line: line.rlike(r"\S"))).select(*others)

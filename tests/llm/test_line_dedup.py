@@ -36,6 +36,20 @@ def test_distance_equals_the_edit_table(spark):
         assert got.count() == 0
 
 
+def short_lines_within(rows: list[tuple[int, str]], repeated: set[tuple[int, int]], shortest: int) -> set[tuple[int, int, int, int]]:
+    """Short lines that equal an earlier one and reach a repeated longer line over repeated lines only."""
+    first, again = {}, {}
+    for k, text in rows:
+        for n, line in enumerate(text.split("\n")):
+            if line.strip() and len(line) < shortest and first.setdefault(line, (k, n)) != (k, n):
+                again[k, n] = first[line]
+    reached, grown = set(repeated), True
+    while grown:
+        more = {(k, n) for k, n in again if {(k, n - 1), (k, n + 1)} & reached} - reached
+        reached, grown = reached | more, bool(more)
+    return {(*place, *again[place]) for place in reached - repeated}
+
+
 def test_equals_comparison_of_all_pairs(spark):
     rng = random.Random(2)
     stems = ["".join(rng.choices("abc ", k=rng.randint(9, 24))) for _ in range(25)]
@@ -49,6 +63,7 @@ def test_equals_comparison_of_all_pairs(spark):
                 low, high = sorted((find(i), find(j)))
                 parent[high] = low
     expected = {(*places[k][:2], *places[find(k)][:2]) for k in range(len(places)) if find(k) != k}
+    expected |= short_lines_within(rows, {e[:2] for e in expected}, 9)
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     assert {tuple(r) for r in repeated_lines(documents, 2, 9).collect()} == expected
     gone = {e[:2] for e in expected}
@@ -56,6 +71,15 @@ def test_equals_comparison_of_all_pairs(spark):
     assert {r.doc_id: r.text for r in drop_repeated_lines(documents, 2, 9).collect()} == left
 
 
+def test_copies_leave_no_short_lines(spark):
+    long, other = "a line that is long enough to count as one, surely", "another long line, which nothing else in here repeats"
+    passage = f"Title\n\n{long}\nshort one\n\nshort two"
+    rows = [(1, passage), (2, passage), (3, f"{other}\nTitle"), (4, f"{long}\nits own\nTitle")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in drop_repeated_lines(documents).collect()}
+    assert kept == {1: passage, 3: f"{other}\nTitle", 4: "its own\nTitle"}
+
+
 def test_odd_rows(spark):
     line, long = "a line that is long enough to count as one, surely", "x" * 100_000
     rows = [(1, line, 5), (1, line, 6), (2, None, 7), (3, "", 8), (None, line, 9), (4, f"own\n{line}!", 10), (5, long, 11), (6, long + "y", 12)]
