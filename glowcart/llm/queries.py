@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowcart.llm import backoff_lm, decontamination, language, line_dedup, packing, personal_data, quality, shingle_join, vector_search
+from glowcart.llm import backoff_lm, decontamination, language, line_dedup, packing, personal_data, quality, shingle_join, simhash, vector_search, whitening
 from glowcart.sources.tables import load_table
 
 
@@ -85,3 +85,15 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     ranked = lambda s: F.struct(F.array_position(F.lit(list(personal_data.KINDS)), s["kind"]).alias("rank"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))
     every = F.array_sort(F.transform(F.concat("by_pattern", "by_tagger"), ranked))
     return found.select("doc_id", *map(of_kind, personal_data.KINDS), F.sha2(written(F.col("by_pattern")), 256).alias("base_sha256"), written(every).alias("spans"))
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose 64-bit fingerprints differ in up to four bits; fingerprints as hexadecimal digits."""
+    found = simhash.simhash_groups(load_table(spark, root, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first eight whitened components of every embedding, from vectors in steps of 1/1,024 around 100,000."""
+    embeddings = load_table(spark, root, "embeddings")
+    return whitening.whiten(embeddings.select("vec_id", whitening.fixed_point(F.col("embedding"), 1024, 100_000).alias("vector")))
