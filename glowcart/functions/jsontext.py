@@ -16,15 +16,20 @@ def field_list(schema: T.StructType) -> str:
 
 
 def wrapped_object(text: Column, fields: str) -> Column:
-    """``text`` read as the field ``object`` of a struct; see :func:`unwrapped`.
+    """``text`` read as the only entry of the array ``object`` in a struct; see :func:`unwrapped`.
 
     Spark's reader stops after the first JSON value and ignores what follows.
-    Inside an enclosing object, anything after the value is an error.
+    Inside an enclosing array, anything after the value is an error or a
+    second entry.  A text that closes the array itself is no value of an
+    object either, which is tried only where a brace precedes a bracket.
     """
-    schema = f"object struct<{fields}>, {_END} boolean"
-    return F.from_json(F.concat(F.lit('{"object":'), text, F.lit(f',"{_END}":true}}')), schema, {"allowSingleQuotes": "false"})
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    read = lambda before, after, schema: F.from_json(F.concat(F.lit(before), text, F.lit(f'{after},"{_END}":true}}')), f"{schema}{_END} boolean", options)
+    closing = text.rlike(r"\}\s*\]") & read('{"object":', "", "")[_END].isNull()
+    return F.when(~closing, read('{"object":[', "]", f"object array<struct<{fields}>>, "))
 
 
 def unwrapped(wrapped: str) -> Column:
     """The object in a column made by :func:`wrapped_object`, null unless the whole text was one JSON object."""
-    return F.when(F.col(f"{wrapped}.{_END}"), F.col(f"{wrapped}.object"))
+    entries = F.col(f"{wrapped}.object")
+    return F.when(F.col(f"{wrapped}.{_END}") & (F.size(entries) == 1), F.get(entries, F.lit(0)))

@@ -14,7 +14,7 @@ from glowcart.operators.warehouse import sales_summary
 from glowcart.schemas import SALES
 
 SALE = '{"sale_id":"s1","quantity":2}'
-NOT_ONE_OBJECT = ["{0} garbage", "{0}{0}", "{0},{0}", "{0}}}", "{0}] [", "[{0}]", "{0}}} {{", "'x'", "1", "null", "", " "]
+NOT_ONE_OBJECT = ["{0} garbage", "{0}{0}", "{0},{0}", "{0}}}", "{0}] [", "[{0}]", "{0}}} {{", "'x'", "1", "null", "", " ", '{0},"x":{{"y":1}}', '{0}],"y":[1', '{0}],"y":[{{"z":1}}']
 
 
 def test_only_whole_json_objects_are_read(spark):
@@ -22,6 +22,9 @@ def test_only_whole_json_objects_are_read(spark):
     bad = [text.format(envelope) for text in NOT_ONE_OBJECT] + [envelope.replace('"', "'"), None]
     rows = spark.createDataFrame([(t,) for t in [envelope, f" {envelope}\n", *bad]], "value string")
     assert [(r.tag, r.data) for r in decode_envelopes(rows).collect()] == [("sales", SALE)] * 2 + [(None, None)] * len(bad)
+    nested = '{"a":[{"b":1}]}'
+    rows = spark.createDataFrame([('{"table":"sales","data":%s}' % data,) for data in (nested, '{"price":NaN}')], "value string")
+    assert [(r.tag, r.data) for r in decode_envelopes(rows).collect()] == [("sales", nested), (None, None)]
 
 
 def test_payloads_and_logs_are_read_as_strictly(spark):
