@@ -10,6 +10,7 @@ from glowcart.operators import envelope as env
 from glowcart.operators import history
 from glowcart.operators import logs as lg
 from glowcart.operators import warehouse as wh
+from glowcart.operators.attribution import latest_search
 from glowcart.plans import clicklogs, shop
 from glowcart.sources.tables import fresh_dir, load_table, materialize
 from glowcart.sources.topics import TopicSource, write_topic
@@ -62,6 +63,15 @@ def search_origin_map(spark: SparkSession, root: str) -> DataFrame:
     return points.groupBy("keyword", "place", "country").agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.count("*").alias("searches"))
 
 
+def attribute_sales_to_searches(spark: SparkSession, root: str) -> DataFrame:
+    """Every merged sale with the buyer's latest earlier search for its product, null without one."""
+    sales = materialize(shop.upsert_sales(spark, root), "merged-table")
+    searches = clicklogs.parse_click_logs(spark, root).where("event = 'search'").withColumn("time", log_event_time(F.col("timestamp")))
+    found = latest_search(sales.withColumn("time", iso_local_time(F.col("timestamp"))), searches)
+    joined = sales.join(found, ["user_id", "product", "timestamp"], "left")
+    return joined.select("sale_id", "user_id", "price", "product", "quantity", "timestamp", "search_log_id", "searched_at")
+
+
 def user_profile_history(spark: SparkSession, root: str) -> DataFrame:
     """Every version of each user's profile, with the time it held."""
     values = ["user_name", "email", "age", "gender", "registered_on"]
