@@ -172,15 +172,39 @@ def _short_lines_within(documents: DataFrame, repeated: DataFrame, shortest: int
     return within.select(*repeated.columns)
 
 
+def resembles(one: Column, other: Column, words: int = 5, percent: int = 80) -> Column:
+    """Whether two texts share ``percent`` / 100 of all their runs of ``words`` words, in any case."""
+    found = lambda text: F.regexp_extract_all(F.lower(text), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
+    # Going through an array of one, each step is computed once, not once for each element of the next.
+    step = lambda value, then: F.get(F.transform(F.array(value), then), F.lit(0))
+    runs = lambda text: step(found(text), lambda own: F.array_distinct(F.transform(F.sequence(F.lit(0), F.greatest(F.size(own) - words, F.lit(0))), lambda k: F.xxhash64(F.slice(own, k + 1, words)))))
+    sizes = step(F.struct(runs(one).alias("one"), runs(other).alias("other")), lambda p: F.struct(F.size(F.array_intersect(p["one"], p["other"])).alias("common"), (F.size(p["one"]) + F.size(p["other"])).alias("both")))
+    return step(sizes, lambda n: n["common"] * 100 >= (n["both"] - n["common"]) * percent)
+
+
 def drop_repeated_lines(documents: DataFrame, distance: int = 2, shortest: int = SHORTEST_LINE) -> DataFrame:
     """``documents`` without the lines that repeat an earlier one; other columns are unchanged.
 
-    A document of which nothing but blank lines is left goes; one that had no text stays.
+    A document of which nothing but blank lines is left goes; one that had no
+    text stays.  A document that resembles, as a whole, the one that most of
+    its repeated lines come from goes too: what is left of a near copy is no
+    text of its own.
     """
     repeated = repeated_lines(documents, distance, shortest)
-    numbers = repeated.groupBy("doc_id").agg(F.collect_set("line_number").alias("repeated_numbers"))
-    kept = F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("repeated_numbers", k))
-    joined = documents.join(numbers.withColumnRenamed("doc_id", "repeated_in"), F.col("doc_id") == F.col("repeated_in"), "left")
-    text = F.when(F.col("repeated_in").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    others = [text.alias("text") if name == "text" else documents[name] for name in documents.columns]
-    return joined.where(F.col("repeated_in").isNull() | F.exists(kept, lambda line: line.rlike(r"\S"))).select(*others)
+    others = repeated.groupBy("doc_id", "first_doc_id").agg(F.collect_set("line_number").alias("numbers"))
+    foreign = F.when(F.col("first_doc_id") != F.col("doc_id"), F.struct(F.size("numbers").alias("lines"), F.col("first_doc_id").alias("id")))
+    repeats = others.groupBy("doc_id").agg(F.flatten(F.collect_list("numbers")).alias("gone"), F.max(foreign)["id"].alias("source"))
+
+    # Set differences take time in proportion to the lines, however many of them repeat.
+    parts = F.array(F.struct(F.split("row.text", "\n").alias("lines"), F.col("gone").alias("gone")))
+    rest = lambda p: F.transform(F.array_except(F.sequence(F.lit(0), F.size(p["lines"]) - 1), p["gone"]), lambda k: F.get(p["lines"], k))
+    rows = documents.select("doc_id", F.struct(*documents.columns).alias("row")).join(repeats, "doc_id")
+    shortened = materialize(rows.select("doc_id", "row", "source", F.get(F.transform(parts, rest), F.lit(0)).alias("kept")), "shortened-documents")
+    shortened = shortened.where(F.exists("kept", lambda line: line.rlike(r"\S")))
+
+    pairs = shortened.where("source is not null").select("doc_id", "source", F.col("row.text").alias("copy"))
+    sources = documents.select("doc_id", "text").join(pairs.select(F.col("source").alias("doc_id")).distinct(), "doc_id", "left_semi").toDF("source", "text")
+    copies = pairs.join(sources, "source").where(resembles(F.col("copy"), F.col("text"))).select("doc_id").distinct()
+    columns = [F.array_join("kept", "\n").alias(name) if name == "text" else F.col("row")[name].alias(name) for name in documents.columns]
+    unchanged = documents.join(repeats.select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
+    return unchanged.union(shortened.join(copies, "doc_id", "left_anti").select(*columns))
