@@ -9,13 +9,13 @@ each decision can be read off the tables.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -206,22 +206,20 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMP
     return fit(features, found["label"].to_numpy())
 
 
-def score_quality(documents: DataFrame, model: AdditiveModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) for every row; a null text scores as an empty one."""
+def _scored(model: AdditiveModel) -> Callable[[str], Column]:
+    """A function of a text column; only texts go to Python, rows stay in the JVM."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(text_features(batch.column("text"))))], ["doc_id", "score"])
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(text_features(texts)))
 
-    rows = documents.select("doc_id", "text")
-    return rows.mapInArrow(score, T.StructType([rows.schema["doc_id"], T.StructField("score", T.DoubleType())]))
+    return F.arrow_udf(score, T.DoubleType())
 
 
-def keep_quality(documents: DataFrame, model: AdditiveModel, threshold: float = 0.3) -> DataFrame:
-    """The rows of ``documents``, all columns unchanged, whose text scores at least ``threshold``."""
+def score_quality(documents: DataFrame, model: AdditiveModel) -> DataFrame:
+    """``doc_id`` and ``score`` (0 to 1) for every row; a null text scores as an empty one."""
+    return documents.select("doc_id", _scored(model)("text").alias("score"))
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(model.score(text_features(batch.column("text"))) >= threshold))
 
-    return documents.mapInArrow(keep, documents.schema)
+def keep_quality(documents: DataFrame, model: AdditiveModel, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``documents``, all columns unchanged, whose text scores at least ``threshold``."""
+    return documents.where(_scored(model)("text") >= threshold)
