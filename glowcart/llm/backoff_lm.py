@@ -36,7 +36,7 @@ LEAST_GAIN = 4.0
 #: The token after each text's last word.
 END = np.int64(-1)
 #: Distinct entries that a task counts before it hands them on.
-HELD_ENTRIES = 1_000_000
+HELD_ENTRIES = 500_000
 #: Bits that tell most absent keys apart from present ones without a join; a power of two.
 MARKS = 1 << 27
 

@@ -55,10 +55,12 @@ def linked_groups(
     ``verify`` returns those of its ``pairs(a, b)``, ``a < b``, that are links.
 
     In a first round each member is compared with one other, the smallest one
-    under most of its keys, which joins large groups of copies by few comparisons.  In a
-    second round, members under one key that aren't in one group yet are
-    compared, so no link between two groups is lost.  Before that, ``thin``
-    may drop rows of ``shared`` that no link needs.
+    under most of its keys, which joins large groups of copies by few comparisons.
+    Then, as long as that finds links, one pair is compared for each two groups
+    that meet under a key, one of them the key's first group.  At last,
+    members under one key that aren't in one group yet are compared, so no
+    link between two groups is lost.  Before that, ``thin`` may drop rows of
+    ``shared`` that no link needs.
     """
     key = Window.partitionBy("key")
     shared = shared.withColumn("lowest", F.min("member").over(key)).withColumn("highest", F.max("member").over(key))
@@ -66,18 +68,26 @@ def linked_groups(
     sketches = materialize(describe(shared.select("member").distinct()).select("member", "sketch"), "sketches")
     one, other = sketches.toDF("a", "one"), sketches.toDF("b", "other")
     alike = possible(F.col("one"), F.col("other"))
+    compared = lambda pairs, name: materialize(verify(materialize(pairs.join(one, "a").join(other, "b").where(alike).select("a", "b"), f"{name}-candidates")), f"{name}-links")
 
     nearest = shared.where("lowest < member").groupBy(F.col("lowest").alias("a"), F.col("member").alias("b")).agg(F.count("*").alias("times"))
-    nearest = nearest.groupBy("b").agg(F.max(F.struct("times", "a")).alias("best")).select("best.a", "b")
-    nearest = nearest.join(one, "a").join(other, "b").where(alike).select("a", "b")
-    links = materialize(verify(materialize(nearest, "first-candidates")), "first-links")
-
-    groups = components(links).select(F.col("node").alias("member"), "component")
-    placed = shared.drop("lowest").join(groups, "member", "left").withColumn("component", F.coalesce("component", "member"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    placed = thin(placed.join(mixed, "key", "left_semi")).select("key", "member", "component").distinct()
+    links = compared(nearest.groupBy("b").agg(F.max(F.struct("times", "a")).alias("best")).select("best.a", "b"), "first")
+
+    placed, found = shared.select("key", "member"), True
+    while found:
+        groups = materialize(components(links).select(F.col("node").alias("member"), "component"), "groups")
+        placed = placed.select("key", "member").join(groups, "member", "left").withColumn("component", F.coalesce("component", "member"))
+        mixed = placed.groupBy("key").agg(F.min(F.struct("component", "member")).alias("first"), F.max("component").alias("last"))
+        placed = materialize(placed.join(mixed.where("first.component < last").select("key", "first"), "key"), "mixed-keys")
+        meeting = placed.where("component > first.component").groupBy("first.component", F.col("component").alias("of_b"), F.col("first.member").alias("one"), F.col("member").alias("other"))
+        best = meeting.agg(F.count("*").alias("times")).groupBy("component", "of_b").agg(F.max(F.struct("times", "one", "other")).alias("best"))
+        more = compared(best.select(F.least("best.one", "best.other").alias("a"), F.greatest("best.one", "best.other").alias("b")), "further")
+        found = not more.isEmpty()
+        links = links.union(more)
+
+    placed = thin(placed.select("key", "member", "component").join(shared.drop("lowest"), ["key", "member"])).select("key", "member", "component").distinct()
     placed = materialize(placed.join(sketches, "member").select("key", "member", "component", "sketch"), "open-keys")
     one, other = placed.toDF("key", "a", "of_a", "one"), placed.toDF("key", "b", "of_b", "other")
     met = (one["key"] == other["key"]) & (F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")) & alike
     rest = one.join(other, met).select("a", "b").distinct()
-    return components(links.union(verify(materialize(rest, "further-candidates"))))
+    return components(links.union(verify(materialize(rest, "last-candidates"))))

@@ -24,6 +24,8 @@ _BASE_INVERSE = pow(_BASE, -1, 2**64)
 
 #: Texts are taken together until they reach about so many bytes.
 SLICE_BYTES = 1 << 20
+#: Texts that are looked at together.
+SLICE_ROWS = 1000
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -57,12 +59,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of whole texts of about ``SLICE_BYTES``: first row, end row, bytes, starts."""
-    data, starts = text_bytes(texts)
-    first = 0
-    while first < len(texts):
-        end = max(first + 1, int(np.searchsorted(starts, starts[first] + SLICE_BYTES, "right")) - 1)
-        yield first, end, data[starts[first] : starts[end]], starts[first : end + 1] - starts[first]
-        first = end
+    for row in range(0, len(texts), SLICE_ROWS):
+        # Few rows at a time, since their bytes are copied.
+        data, starts = text_bytes(texts.slice(row, SLICE_ROWS))
+        first, count = 0, len(starts) - 1
+        while first < count:
+            end = max(first + 1, int(np.searchsorted(starts, starts[first] + SLICE_BYTES, "right")) - 1)
+            yield row + first, row + end, data[starts[first] : starts[end]], starts[first : end + 1] - starts[first]
+            first = end
 
 
 def word_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
