@@ -4,7 +4,8 @@ Unit vectors are split into two halves, and each half has its own centroids.
 A pair of centroids is a cell; a row belongs to the cell of its two nearest
 centroids.  A query visits cells in order of summed distance, which a heap
 yields without looking at all pairs, until they hold the share of all rows
-that a brute-force trial on a sample found necessary for the wanted recall.
+that a brute-force trial on a sample found necessary for the wanted recall,
+and at least as many rows as are asked for.
 Rows in visited cells are ranked by their exact cosine.
 
 Queries go to the rows in blocks, and each task keeps its best few, so no
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -152,9 +153,20 @@ def nearest(rows: DataFrame, queries: DataFrame, neighbours: int = 5, recall: fl
         sample = _matrix(sample.select("vector").toArrow()["vector"].combine_chunks())
         index = fit(sample if len(sample) else _matrix(rows.select("vector").limit(1).toArrow()["vector"].combine_chunks()), neighbours, recall)
 
+        def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.RecordBatch.from_arrays([pa.array(index.cells(_matrix(batch.column("vector"))), pa.int64())], ["cell"])
+
+        # One count for each cell; with them a query goes on until it has met enough rows, itself included.
+        sizes = rows.select("vector").mapInArrow(placed, "cell long").groupBy("cell").count().toArrow()
+        shares = np.zeros(len(index.shares))
+        shares[sizes["cell"].to_numpy()] = sizes["count"].to_numpy() / total
+        index = replace(index, shares=shares)
+        least = (neighbours + 0.5) / total
+
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                cells = [[cell for cell, before in index.path(*d) if before <= index.visited_share] for d in zip(*index.distances(_matrix(batch.column("vector"))), strict=True)]
+                cells = [[cell for cell, before in index.path(*d) if before <= max(index.visited_share, least)] for d in zip(*index.distances(_matrix(batch.column("vector"))), strict=True)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.list_(pa.int32()))], [*batch.schema.names, "cells"])
 
         routed = queries.select("vec_id").distinct().join(rows, "vec_id").dropDuplicates(["vec_id"])

@@ -33,6 +33,14 @@ def test_recall_and_scores(spark):
     assert hits >= 0.9 * 5 * 60
 
 
+def test_every_query_finds_enough_rows_among_many_copies(spark):
+    rng = np.random.default_rng(3)
+    vectors = np.concatenate([np.repeat(rng.standard_normal((300, 16)), 10, axis=0), rng.standard_normal((60, 16))])
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>").repartition(3)
+    found = nearest(rows, rows.where("vec_id % 5 = 0")).groupBy("query_id").count().collect()
+    assert len(found) == len(vectors) // 5 and {r["count"] for r in found} == {5}
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0], 1), (1, None, 2), (2, [0.0, 0.0], 3), (3, [nan, 1.0], 4), (4, [None, 1.0], 5), (5, [inf, 1.0], 6), (6, [1.0], 7), (7, [2.0, 0.1], 8), (None, [1.0, 1.0], 9), (50, [0.0, 3.0], 10)]
