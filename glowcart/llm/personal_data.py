@@ -56,7 +56,7 @@ def passes_luhn(digits: str) -> bool:
 
 def _valid(kind: int, text: str) -> bool:
     if KINDS[kind] == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in _DIGITS.findall(text) if len(part) < 4000) and max(map(len, _DIGITS.findall(text))) < 4000
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in (part.lstrip("0") for part in _DIGITS.findall(text)))
     if KINDS[kind] == "card":
         return 13 <= len(digits := _digits(text)) <= 19 and passes_luhn(digits)
     return KINDS[kind] == "email" or 9 <= len(_digits(text)) <= 15

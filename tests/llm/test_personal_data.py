@@ -44,6 +44,7 @@ def test_patterns_equal_plain_regular_expressions():
 def test_long_runs_take_linear_time():
     assert matches("1" * 1_000_000) == matches("a" * 1_000_000 + "@") == matches("1 ." * 300_000) == []
     assert len(matches("1." * 300_000)) == 75_000
+    assert matches("0" * 5000 + "1.2.3.4") == [(1, 0, 5007)]
 
 
 def test_gradients_match_differences():
