@@ -14,11 +14,10 @@ nothing is shuffled, and only the last few windows of a task can be short.
 
 from __future__ import annotations
 
-import re
+import json
 from bisect import bisect_right, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,66 +25,37 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-#: A space before other white space: there, words can't be encoded one by one.
-_SPACE_RUN = re.compile(r" \s")
-#: How byte-level vocabularies write a space.
-_SPACE_MARK = "\u0120"
-#: Encoded words after which a worker starts to forget those that no longer occur.
-REMEMBERED_WORDS = 500_000
+#: Where a byte-level vocabulary cuts a text before it merges bytes.
+_PIECES = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Token bytes of documents that a task packs together.
 POOL_BYTES = 8 << 20
 
 
-class WordwiseEncoder:
-    """Token ids of texts by a byte-level BPE tokenizer file, remembering those of whole words.
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Callable[[str], bytes]:
+    """A function from a text to its ids, as little-endian unsigned 32-bit numbers, by a byte-level BPE tokenizer file.
 
-    The tokenizer splits a text before each space that follows another
-    character, so the ids of a text are the ids of its space-led words in
-    turn.  Texts with runs of white space go through the tokenizer whole.
+    The file's ids must rise in the order of its merges; then merging by
+    lowest id, which is faster, equals merging by the list.  Special tokens
+    that occur in a text count as such.  All tasks of a Python worker share
+    one encoder.
     """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._blank = self._encode([" "])[0]
-        self._known: dict[str, bytes] = {"": self._blank}
-        self._before: dict[str, bytes] = {}
-        self._opens_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
-        self._opens_word[[k for word, k in self._tokenizer.get_vocab().items() if word.startswith(_SPACE_MARK)]] = True
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode many words as one text; ids that start with a space show where each begins."""
-        if len(self._known) > REMEMBERED_WORDS:  # only words that still occur stay known
-            self._known, self._before = {"": self._blank}, self._known
-        fresh = words.difference(self._known)
-        self._known.update((word, self._before[word]) for word in fresh if word in self._before)
-        fresh = list(fresh.difference(self._before))
-        if not fresh:
-            return
-        ids = np.array(self._tokenizer.encode_batch_fast([" " + " ".join(fresh)], add_special_tokens=False)[0].ids, "<u4")
-        data, starts = ids.tobytes(), 4 * np.flatnonzero(self._opens_word[ids])
-        self._known.update(zip(fresh, (data[a:b] for a, b in zip(starts, [*starts[1:], len(data)], strict=True)), strict=True))
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        whole = [k for k, text in enumerate(texts) if _SPACE_RUN.search(text)]
-        found = dict(zip(whole, self._encode([texts[k] for k in whole]), strict=True))
-        split = {k: text.split(" ") for k, text in enumerate(texts) if k not in found}
-        heads = self._encode([words[0] for words in split.values()])
-        self._learn(set(chain.from_iterable(split.values())))
-        for (k, words), head in zip(split.items(), heads, strict=True):
-            found[k] = head + b"".join(map(self._known.__getitem__, words[1:]))
-        return [found[k] for k in range(len(texts))]
-
-
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> WordwiseEncoder:
-    """One encoder for all tasks of a Python worker, so that words stay known."""
-    return WordwiseEncoder(path)
+    from tiktoken import Encoding
+
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    ids = content["model"]["vocab"]
+    merged = [ids["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in content["model"]["merges"]]
+    if content["pre_tokenizer"]["type"] != "ByteLevel" or merged != sorted(merged):
+        raise ValueError("packing needs a byte-level vocabulary in the order of its merges")
+    # Visible Latin characters stand for themselves, other bytes for characters from 256 on.
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in visible]
+    byte_of = {chr(byte): byte for byte in visible} | {chr(256 + k): byte for k, byte in enumerate(others)}
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
+    ranks = {bytes(byte_of[letter] for letter in word): k for word, k in ids.items() if word not in special}
+    found = Encoding("byte-level", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=special)
+    return lambda text: found.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
 class TierPacker:
@@ -168,7 +138,7 @@ def pack(documents: DataFrame, tokenizer_file: str, window: int = 2048, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = _encoder(tokenizer_file), TierPacker(window, shortest_tier)
+        encode, packer = encoder(tokenizer_file), TierPacker(window, shortest_tier)
         task = TaskContext.get().partitionId() << 40
         made = stepped = 0
         ids: list[bytes] = []
@@ -198,13 +168,11 @@ def pack(documents: DataFrame, tokenizer_file: str, window: int = 2048, end_id:
         key_type, size = pa.int64(), 0
         for batch in batches:
             key_type = batch.schema.field("doc_id").type
-            for first in range(0, len(batch), 256):
-                part = batch.slice(first, 256)
-                for key, found in zip(part.column("doc_id").to_pylist(), encoder.encode([t or "" for t in part.column("text").to_pylist()]), strict=True):
-                    keys.append(key)
-                    ids.append(found + end)
-                    windows += packer.add(len(ids) - 1, len(ids[-1]) // 4)
-                    size += len(ids[-1])
+            for key, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
+                keys.append(key.as_py())
+                ids.append(encode(text.as_py() or "") + end)
+                windows += packer.add(len(ids) - 1, len(ids[-1]) // 4)
+                size += len(ids[-1])
                 if size > POOL_BYTES:
                     yield packed(last=False)
                     size = 0

@@ -10,17 +10,18 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from glowcart.llm.packing import WordwiseEncoder, pack
+from glowcart.llm.packing import encoder, pack
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def test_wordwise_ids_equal_whole_text_ids():
+def test_ids_equal_the_tokenizers():
     whole, rng = Tokenizer.from_file(TOKENIZER), random.Random(5)
     texts = ["", " ", "a  b\n c   d ", "x <|endoftext|> y<|endoftext|>", "don't  stop\n\n\n now", "é  b  c", "a\n b", " 中文 12,5%"]
     texts += ["".join(rng.choices("ab'sé1,. \n\t<|", weights=[5] * 8 + [9, 1, 1, 1, 1], k=40)) for _ in range(500)]
-    for text, ids in zip(texts, WordwiseEncoder(TOKENIZER).encode(texts), strict=True):
-        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+    texts += ["".join(chr(rng.choice([rng.randrange(1, 0x300), rng.randrange(0x300, 0xD800), rng.randrange(0xE000, 0x20000)])) for _ in range(20)) for _ in range(2000)]
+    for text in [*texts, "xq" * 50_000]:
+        assert np.frombuffer(encoder(TOKENIZER)(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
 def test_round_trip(spark):
