@@ -77,17 +77,25 @@ def upsert(
     return joined.select(*out)
 
 
-def revenue(price: Column, quantity: Column) -> Column:
-    """The sum of ``price * quantity`` over rows where both are set, as a double; null without such rows.
+def revenue_sums(price: Column, quantity: Column) -> tuple[Column, Column]:
+    """The sum of ``price * quantity`` over lines that the exact types hold, and over the few others as doubles.
 
-    The few lines that the exact types can't hold, such as prices of many
-    digits, are summed as doubles and added.
+    Other lines have, for example, prices of many digits.
     """
     exact_price = price.try_cast(EXACT_PRICE_TYPE)
     exact = F.when(exact_price.cast("double") == price, exact_price * quantity.try_cast(EXACT_QUANTITY_TYPE))
-    other = F.when(exact.isNull(), price * quantity)
-    sums = F.sum(exact).cast("double"), F.sum(other)
-    return F.coalesce(sums[0] + sums[1], *sums)
+    return F.sum(exact), F.sum(F.when(exact.isNull(), price * quantity))
+
+
+def total_revenue(exact: Column, other: Column) -> Column:
+    """Both sums of :func:`revenue_sums` as one double; null if both are."""
+    exact = exact.cast("double")
+    return F.coalesce(exact + other, exact, other)
+
+
+def revenue(price: Column, quantity: Column) -> Column:
+    """The sum of ``price * quantity`` over rows where both are set, as a double; null without such rows."""
+    return total_revenue(*revenue_sums(price, quantity))
 
 
 def sales_summary(sales: DataFrame) -> DataFrame:
@@ -112,6 +120,27 @@ def daily_sales_summary(sales: DataFrame, day: Column) -> DataFrame:
     )
 
 
+def restated_sales(changes: DataFrame) -> DataFrame:
+    """What changed sales rows add to each product's totals per ``day``, new sales apart from corrections.
+
+    ``changes`` holds added and changed rows, the latter with the values
+    ``before``.  A correction takes the old values from the old product and
+    gives the new ones to the new product.
+    """
+    values = lambda source, sign: F.struct(
+        F.col(f"{source}product").alias("product"), F.col(f"{source}price").alias("price"), (sign * F.col(f"{source}quantity")).alias("quantity")
+    )
+    sides = F.when(F.col("change") == "insert", F.array(values("", 1))).otherwise(F.array(values("", 1), values("before.", -1)))
+    lines = changes.select("day", "change", F.inline(sides))
+
+    def sums(kind: str, name: str) -> list[Column]:
+        quantity = F.when(F.col("change") == kind, F.col("quantity"))
+        found = {"units": F.sum(quantity), "revenue": revenue(F.col("price"), quantity)}
+        return [F.coalesce(value, F.lit(0)).alias(f"{name}_{what}") for what, value in found.items()]
+
+    return lines.groupBy(F.to_date("day").alias("day"), "product").agg(*sums("insert", "new"), *sums("update", "corrected"))
+
+
 def with_restock_flag(df: DataFrame, threshold: int = 0) -> DataFrame:
     """``restock_needed = inventory < threshold``; null stays null."""
     return df.withColumn("restock_needed", F.col("inventory") < F.lit(threshold))
