@@ -133,13 +133,15 @@ def raw_line(spec: TableSpec, extra: Iterable[str] = ("msg_offset",)) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in spec.columns], *[F.col(c) for c in extra]))
 
 
+def envelope_text(tag: str, columns: Iterable[str]) -> Column:
+    """A row's columns as the text ``{"table": tag, "data": {...}}``, nulls omitted."""
+    return F.to_json(F.struct(F.lit(tag).alias("table"), F.struct(*[F.col(c) for c in columns]).alias("data")))
+
+
 def to_envelopes(df: DataFrame, tag: str, columns: Iterable[str] | None = None) -> DataFrame:
     """Encode rows as envelopes ``{"table": tag, "data": {...}}`` with nulls omitted.
 
     Returns ``table`` and ``value`` columns, ready for a topic writer.
     """
     cols = list(columns) if columns is not None else df.columns
-    value = F.to_json(
-        F.struct(F.lit(tag).alias("table"), F.struct(*[F.col(c) for c in cols]).alias("data"))
-    )
-    return df.select(F.lit(tag).alias("table"), value.alias("value"))
+    return df.select(F.lit(tag).alias("table"), envelope_text(tag, cols).alias("value"))
