@@ -23,6 +23,11 @@ def utc_wall_clock(ts: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_EPOCH_NTZ))
 
 
+def utc_instant(wall: Column) -> Column:
+    """The instant (TIMESTAMP) of a UTC wall-clock time (TIMESTAMP_NTZ), the reverse of :func:`utc_wall_clock`."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), wall))
+
+
 def hour_label(wall: Column) -> Column:
     """``yyyyMMddHH`` of a wall-clock time (TIMESTAMP_NTZ).
 

@@ -78,3 +78,39 @@ def funnel(events: DataFrame, stages: Sequence[str] = FUNNEL) -> DataFrame:
         reached = own.groupBy("user_id").agg(F.min("time").alias("since"))
         counts.append(reached.agg(F.lit(number).alias("stage"), F.lit(stage).alias("event"), F.count("*").alias("users")))
     return reduce(DataFrame.unionByName, counts)
+
+
+def _joined_visits(visits: DataFrame, keys: Sequence[str], gap: str, sums: Sequence[str]) -> DataFrame:
+    by_key = Window.partitionBy(*keys).orderBy("started_at")
+    opens = visits.withColumn("_opens", (F.col("started_at") > F.lag("ended_at").over(by_key) + F.expr(f"interval {gap}")).cast("int"))
+    numbered = opens.withColumn("_visit", F.coalesce(F.sum("_opens").over(by_key), F.lit(0)))
+    return numbered.groupBy(*keys, "_visit").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *(F.sum(name).alias(name) for name in sums)
+    ).drop("_visit")
+
+
+def visits(events: DataFrame, user: str, time: str, gap: str, sums: Sequence[str]) -> DataFrame:
+    """Each user's visits: events no more than ``gap`` apart, with the sums of some columns.
+
+    Rows without a user or time don't count.  Visits are found within each
+    hour first and then joined over the hours, so the events of a very busy
+    user are shared by many tasks.
+    """
+    known = events.where(F.col(user).isNotNull() & F.col(time).isNotNull())
+    hour = F.timestamp_diff("HOUR", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col(time))
+    single = known.select(user, hour.alias("_hour"), F.col(time).alias("started_at"), F.col(time).alias("ended_at"), *sums)
+    return _joined_visits(_joined_visits(single, [user, "_hour"], gap, sums).drop("_hour"), [user], gap, sums)
+
+
+def returning_buyers(sales: DataFrame) -> DataFrame:
+    """Per week of first purchase and week after it, the buyers who buy again, from ``sales(user_id, time)``.
+
+    Weeks begin on Monday; ``weeks_later`` is 0 for the first week itself.
+    """
+    known = sales.where("user_id is not null and time is not null")
+    weeks = known.select("user_id", F.trunc(F.to_date("time"), "week").alias("week")).distinct()
+    weeks = weeks.withColumn("first_week", F.min("week").over(Window.partitionBy("user_id")))
+    later = F.floor(F.date_diff("week", "first_week") / 7).cast("int")
+    counts = weeks.groupBy("first_week", later.alias("weeks_later")).agg(F.count("*").alias("buyers"))
+    # All buyers of a first week buy in it.
+    return counts.withColumn("share", F.col("buyers") / F.max("buyers").over(Window.partitionBy("first_week")))

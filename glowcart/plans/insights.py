@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowcart.functions.timefmt import iso_local_time, log_event_time
+from glowcart.functions.timefmt import iso_local_time, log_event_time, utc_instant
 from glowcart.operators import envelope as env
 from glowcart.operators import history
 from glowcart.operators import logs as lg
@@ -81,8 +81,45 @@ def user_profile_history(spark: SparkSession, root: str) -> DataFrame:
 def restock_periods(spark: SparkSession, root: str) -> DataFrame:
     """Every period in which a product's net stock was below zero."""
     rows = shop.upsert_inventory(spark, root).select("product", iso_local_time(F.col("timestamp")).alias("time"), "stock_count")
-    as_instant = lambda name: F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col(name))).alias(name)
-    return history.short_periods(rows).select("product", as_instant("short_from"), as_instant("short_to"), "lowest")
+    return history.short_periods(rows).select("product", *(utc_instant(F.col(name)).alias(name) for name in ("short_from", "short_to")), "lowest")
+
+
+def visitor_sessions(spark: SparkSession, root: str, gap: str = "30 minutes") -> DataFrame:
+    """Each visitor's visits, with their pages, searches and purchases; replayed messages count once."""
+    count_of = lambda event: F.when(F.col("event") == event, 1).otherwise(0)
+    counts = {"logs": F.lit(1), "pages": F.greatest(F.coalesce(F.size("page_views"), F.lit(0)), F.lit(0)), "searches": count_of("search"), "purchases": count_of("purchase")}
+    logs = clicklogs.parse_click_logs(spark, root).select(
+        "message", "user_id", log_event_time(F.col("timestamp")).alias("time"), *(value.cast("long").alias(name) for name, value in counts.items())
+    )
+    found = history.visits(logs.distinct(), "user_id", "time", gap, list(counts))
+    return found.select("user_id", *(utc_instant(F.col(name)).alias(name) for name in ("started_at", "ended_at")), *counts)
+
+
+def repeat_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """For each week of first purchase, how many of its buyers buy again in each later week."""
+    return history.returning_buyers(shop.upsert_sales(spark, root).select("user_id", iso_local_time(F.col("timestamp")).alias("time")))
+
+
+def customer_overview(spark: SparkSession, root: str) -> DataFrame:
+    """One row per customer: registration, purchases, revenue, searches and last activity."""
+    users = shop.upsert_users(spark, root).groupBy("user_id").agg(F.lit(True).alias("known"))
+    sales = shop.upsert_sales(spark, root).groupBy("user_id").agg(
+        F.count("*").alias("bought"),
+        F.sum("quantity").alias("units"),
+        wh.revenue(F.col("price"), F.col("quantity")).alias("revenue"),
+        utc_instant(F.max(iso_local_time(F.col("timestamp")))).alias("last_purchase"),
+    )
+    logs = clicklogs.parse_click_logs(spark, root).groupBy("user_id").agg(
+        F.count("*").alias("seen"),
+        F.count(F.when(F.col("event") == "search", 1)).alias("searched"),
+        utc_instant(F.max(log_event_time(F.col("timestamp")))).alias("last_seen"),
+    )
+    joined = users.join(sales, "user_id", "full_outer").join(logs, "user_id", "full_outer").where("user_id is not null")
+    or_none = lambda name, alias: F.coalesce(name, F.lit(0)).alias(alias)
+    return joined.select(
+        "user_id", F.coalesce("known", F.lit(False)).alias("registered"), or_none("bought", "purchases"), "units", "revenue",
+        "last_purchase", or_none("seen", "logs"), or_none("searched", "searches"), "last_seen",
+    )
 
 
 def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
