@@ -154,6 +154,15 @@ def test_lookups(spark, logs, keyword, browser, filtered, located):
     assert {r["log_id"] for r in lg.locate_searchers(logs, req).collect()} == located
 
 
+def test_lookup_matches_do_not_grow_with_requests(spark):
+    logs = spark.createDataFrame([("red lipstick", "Opera Mobile"), ("", "Opera")], "kw string, ua string")
+    asked = [(i, ("Lipstick", "")[i % 2], ("Opera", "Mobile")[i % 2]) for i in range(300)]
+    requests = spark.createDataFrame(asked, "request_id long, keyword string, browser string")
+    assert {r.kw: set(r.keywords) for r in lg.keyword_matches(logs, requests).collect()} == {"red lipstick": {"lipstick", ""}, "": {""}}
+    browsers = lg.browser_matches(logs, requests).collect()
+    assert len(browsers) == 2 and {r.ua: set(r.browsers) for r in browsers} == {"Opera Mobile": {"Opera", "Mobile"}, "Opera": {"Opera"}}
+
+
 def test_first_per_group_matches_brute_force(spark):
     # One hot group holds most rows; a small limit makes the cap bite.
     rows = [(1, i) for i in range(500)] + [(2, i) for i in range(0, 40, 3)] + [(3, 7)]
