@@ -28,8 +28,8 @@ from glowcart.sources.tables import materialize
 
 #: Benchmark items, and characters of them, that are searched for in one pass over the documents.
 BLOCK_ITEMS, BLOCK_CHARACTERS = 4_000, 4_000_000
-#: Documents whose passages shape the latent directions, about.
-SAMPLE_DOCUMENTS = 4_000
+#: Documents that the search for latent directions starts with, about; it ends with all.
+START_DOCUMENTS = 4_000
 #: Latent directions.
 DIRECTIONS = 96
 #: Words of a window: the size nearest to a passage's length is used.  Windows start every ``STRIDE`` words.
@@ -122,40 +122,54 @@ def _document_frequencies(documents: DataFrame, vocabulary: Vocabulary) -> tuple
 def _cross_products(rows: np.ndarray, places: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """``A' A basis`` for the sparse matrix whose entries are ``weights`` at (``rows``, ``places``); rows ascend."""
     product = np.zeros_like(basis)
-    if len(rows):
-        starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-        entries = np.repeat(np.add.reduceat(weights[:, None] * basis[places], starts), np.diff(np.append(starts, len(rows))), axis=0) * weights[:, None]
-        order = np.argsort(places, kind="stable")
-        starts = np.flatnonzero(np.append(True, np.diff(places[order]) > 0))
-        product[places[order][starts]] = np.add.reduceat(entries[order], starts)
+    if not len(rows):
+        return product
+    # A few rows at a time, so that what is in work stays in the processor's cache.
+    bounds = np.append(np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))[::32], len(rows))
+    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+        row, place, weight = rows[a:b], places[a:b], weights[a:b, None]
+        starts = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+        entries = np.repeat(np.add.reduceat(weight * basis[place], starts), np.diff(np.append(starts, len(row))), axis=0) * weight
+        order = np.argsort(place, kind="stable")
+        starts = np.flatnonzero(np.append(True, np.diff(place[order]) > 0))
+        product[place[order][starts]] += np.add.reduceat(entries[order], starts)
     return product
 
 
-def latent_directions(sample: DataFrame, vocabulary: Vocabulary, found: list[Passage], idf: np.ndarray) -> np.ndarray:
-    """The leading right singular vectors of the TF-IDF matrix of all sampled passages and the benchmark's own.
+def _corpus_products(texts: DataFrame, vocabulary: Vocabulary, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """``A' A basis`` for the TF-IDF matrix ``A`` of all passages of ``texts``, summed up between tasks."""
 
-    Starts from random directions; each pass over the rows multiplies the
-    basis by ``A' A``.  Benchmark passages weigh as much as all others, so
-    that their own words shape the space.
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product = np.zeros_like(basis)
+        for batch in batches:
+            for _, _, data, starts in lowered(batch.column("text")):
+                hashes, first_word = word_hashes(data, starts)
+                places = vocabulary.places(hashes)
+                # Passages begin anew with each document, so they don't depend on how rows are dealt out.
+                within = np.arange(len(places)) - np.repeat(first_word[:-1], np.diff(first_word))
+                rows, known = np.cumsum(within % PASSAGE == 0), places < len(vocabulary.words)
+                product += _cross_products(rows[known], places[known], idf[places[known]], basis)
+        yield pa.RecordBatch.from_arrays([pa.array([product.tobytes()])], ["product"])
+
+    products = texts.select("text").mapInArrow(multiply, "product binary").rdd.map(lambda row: np.frombuffer(row.product).reshape(basis.shape))
+    return products.treeAggregate(np.zeros_like(basis), np.add, np.add)
+
+
+def latent_directions(documents: DataFrame, start: DataFrame, vocabulary: Vocabulary, found: list[Passage], idf: np.ndarray) -> np.ndarray:
+    """The leading right singular vectors of the TF-IDF matrix of all documents' passages and the benchmark's own.
+
+    Each pass over the rows multiplies the basis by ``A' A``.  The first
+    passes, from random directions, need only a few documents, ``start``;
+    the last one takes every document.  Benchmark passages weigh as much as
+    all others, so that their own words shape the space.
     """
     size = len(vocabulary.words)
     basis = np.linalg.qr(np.random.default_rng(7).standard_normal((size, min(DIRECTIONS, size))))[0]
     own_rows = np.repeat(np.arange(len(found)), [len(p.words) for p in found])
     own_places = vocabulary.places(np.concatenate([p.words for p in found]))
-    for _ in range(3):
-        fixed = basis
-
-        def multiply(batches: Iterator[pa.RecordBatch], fixed: np.ndarray = fixed) -> Iterator[pa.RecordBatch]:
-            product = np.zeros_like(fixed)
-            for batch in batches:
-                for _, _, data, starts in lowered(batch.column("text")):
-                    places = vocabulary.places(word_hashes(data, starts)[0])
-                    rows, known = np.arange(len(places)) // PASSAGE, places < size
-                    product += _cross_products(rows[known], places[known], idf[places[known]], fixed)
-            yield pa.RecordBatch.from_arrays([pa.array([product.tobytes()])], ["product"])
-
-        products = [np.frombuffer(row.product).reshape(basis.shape) for row in sample.mapInArrow(multiply, "product binary").collect()]
-        corpus, own = sum(products, np.zeros_like(basis)), _cross_products(own_rows, own_places, idf[own_places], basis)
+    for texts in (start, start, documents):
+        corpus = _corpus_products(texts, vocabulary, idf, basis)
+        own = _cross_products(own_rows, own_places, idf[own_places], basis)
         scale = np.linalg.norm(corpus) / max(np.linalg.norm(own), 1e-9)
         basis = np.linalg.qr(corpus + max(scale, 1.0) * own)[0]
     return basis
@@ -199,9 +213,9 @@ def _search(rows: DataFrame, found: list[Passage], schema: T.StructType, cosine:
     vocabulary = Vocabulary(np.concatenate([p.words for p in found]))
     frequency, documents = _document_frequencies(rows, vocabulary)
     idf = np.log((documents + 1) / (frequency + 1))
-    share = int(1_000_000 * min(1.0, SAMPLE_DOCUMENTS / max(documents, 1)))
-    sample = materialize(rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share).select("text").repartition(8), "passage-sample")
-    directions = latent_directions(sample, vocabulary, found, idf)
+    share = int(1_000_000 * min(1.0, START_DOCUMENTS / max(documents, 1)))
+    start = materialize(rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share).select("text").repartition(8), "first-passages")
+    directions = latent_directions(rows, start, vocabulary, found, idf)
 
     # One more row, of zeros, for words outside the vocabulary.
     latent = np.vstack([idf[:, None] * directions, np.zeros((1, directions.shape[1]))]).astype(np.float32)

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from glowcart.llm.decontamination import common_words, drop_leaks, leaks
+from glowcart.llm.decontamination import Vocabulary, common_words, drop_leaks, latent_directions, leaks, passages
 
 
 def plain_common_words(a: list[int], b: list[int]) -> int:
@@ -55,6 +55,17 @@ def test_finds_leaks_and_nothing_else(spark):
     assert kept == {k for k, _ in rows} - {k for k, _ in found}
 
 
+def test_every_document_shapes_the_directions(spark):
+    rows, _, _ = made_up_tables(spark)
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = passages([(0, " ".join(text for _, text in rows[:40]))])
+    vocabulary = Vocabulary(np.concatenate([p.words for p in found]))
+    weights, start = np.ones(len(vocabulary.words)), documents.where("doc_id < 20")
+    fit = lambda texts: latent_directions(texts, start, vocabulary, found, weights)
+    assert np.abs(fit(documents) - fit(start)).max() > 1e-6
+    assert np.allclose(fit(documents), fit(documents.coalesce(1)))
+
+
 def test_odd_rows(spark):
     rows, planted, benchmark = made_up_tables(spark)
     leaking = next(text for k, text in rows if k in planted and k % 8)
