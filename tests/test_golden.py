@@ -163,6 +163,12 @@ def test_lookup_matches_do_not_grow_with_requests(spark):
     assert len(browsers) == 2 and {r.ua: set(r.browsers) for r in browsers} == {"Opera Mobile": {"Opera", "Mobile"}, "Opera": {"Opera"}}
 
 
+def test_more_text_is_indexed_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(se, "TASK_BYTES", 100)
+    docs = spark.range(50).select("id", F.repeat(F.lit("word "), F.lit(20)).alias("text"))
+    assert se.cluster_by_document(docs, "id").rdd.getNumPartitions() == 50
+
+
 def test_first_per_group_matches_brute_force(spark):
     # One hot group holds most rows; a small limit makes the cap bite.
     rows = [(1, i) for i in range(500)] + [(2, i) for i in range(0, 40, 3)] + [(3, 7)]
