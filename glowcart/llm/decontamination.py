@@ -28,8 +28,6 @@ from glowcart.sources.tables import materialize
 
 #: Benchmark items, and characters of them, that are searched for in one pass over the documents.
 BLOCK_ITEMS, BLOCK_CHARACTERS = 4_000, 4_000_000
-#: Documents that the search for latent directions starts with, about; it ends with all.
-START_DOCUMENTS = 4_000
 #: Latent directions.
 DIRECTIONS = 96
 #: Words of a window: the size nearest to a passage's length is used.  Windows start every ``STRIDE`` words.
@@ -155,24 +153,24 @@ def _corpus_products(texts: DataFrame, vocabulary: Vocabulary, idf: np.ndarray,
     return products.treeAggregate(np.zeros_like(basis), np.add, np.add)
 
 
-def latent_directions(documents: DataFrame, start: DataFrame, vocabulary: Vocabulary, found: list[Passage], idf: np.ndarray) -> np.ndarray:
-    """The leading right singular vectors of the TF-IDF matrix of all documents' passages and the benchmark's own.
+def latent_directions(documents: DataFrame, vocabulary: Vocabulary, found: list[Passage], idf: np.ndarray) -> np.ndarray:
+    """About the leading right singular vectors of the TF-IDF matrix of all documents' passages and the benchmark's own.
 
     Each pass over the rows multiplies the basis by ``A' A``.  The first
-    passes, from random directions, need only a few documents, ``start``;
-    the last one takes every document.  Benchmark passages weigh as much as
-    all others, so that their own words shape the space.
+    passes lead from random directions to those of the benchmark's passages;
+    the last one takes every document too.  Benchmark passages weigh as much
+    as all others, so that their own words shape the space.
     """
     size = len(vocabulary.words)
     basis = np.linalg.qr(np.random.default_rng(7).standard_normal((size, min(DIRECTIONS, size))))[0]
     own_rows = np.repeat(np.arange(len(found)), [len(p.words) for p in found])
     own_places = vocabulary.places(np.concatenate([p.words for p in found]))
-    for texts in (start, start, documents):
-        corpus = _corpus_products(texts, vocabulary, idf, basis)
-        own = _cross_products(own_rows, own_places, idf[own_places], basis)
-        scale = np.linalg.norm(corpus) / max(np.linalg.norm(own), 1e-9)
-        basis = np.linalg.qr(corpus + max(scale, 1.0) * own)[0]
-    return basis
+    own_products = lambda basis: _cross_products(own_rows, own_places, idf[own_places], basis)
+    for _ in range(2):
+        basis = np.linalg.qr(own_products(basis))[0]
+    corpus, own = _corpus_products(documents, vocabulary, idf, basis), own_products(basis)
+    scale = np.linalg.norm(corpus) / max(np.linalg.norm(own), 1e-9)
+    return np.linalg.qr(corpus + max(scale, 1.0) * own)[0]
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[object, str]]]:
@@ -213,9 +211,7 @@ def _search(rows: DataFrame, found: list[Passage], schema: T.StructType, cosine:
     vocabulary = Vocabulary(np.concatenate([p.words for p in found]))
     frequency, documents = _document_frequencies(rows, vocabulary)
     idf = np.log((documents + 1) / (frequency + 1))
-    share = int(1_000_000 * min(1.0, START_DOCUMENTS / max(documents, 1)))
-    start = materialize(rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share).select("text").repartition(8), "first-passages")
-    directions = latent_directions(rows, start, vocabulary, found, idf)
+    directions = latent_directions(rows, vocabulary, found, idf)
 
     # One more row, of zeros, for words outside the vocabulary.
     latent = np.vstack([idf[:, None] * directions, np.zeros((1, directions.shape[1]))]).astype(np.float32)

@@ -61,7 +61,7 @@ def test_every_document_shapes_the_directions(spark):
     found = passages([(0, " ".join(text for _, text in rows[:40]))])
     vocabulary = Vocabulary(np.concatenate([p.words for p in found]))
     weights, start = np.ones(len(vocabulary.words)), documents.where("doc_id < 20")
-    fit = lambda texts: latent_directions(texts, start, vocabulary, found, weights)
+    fit = lambda texts: latent_directions(texts, vocabulary, found, weights)
     assert np.abs(fit(documents) - fit(start)).max() > 1e-6
     assert np.allclose(fit(documents), fit(documents.coalesce(1)))
 
