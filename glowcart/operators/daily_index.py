@@ -48,24 +48,29 @@ def add_days(
     day = F.col(day_col) if day_col else F.lit(None).cast("date")
     docs = docs.select(F.struct(day.alias("day"), F.col(id_col).alias("id")).alias("doc"), F.col(text_col))
     part = lambda own: F.concat_ws("_", F.coalesce(own.cast("string"), F.lit("undated")), F.lit(call)).alias("part")
-    store = lambda rows, name: rows.write.mode("append").partitionBy("part").parquet(f"{folder}/{name}")
+
+    def store(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.mode("append").partitionBy("part").parquet(f"{folder}/{name}")
+        return docs.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}").where(F.col("part").endswith(call))
 
     lemmatized = {lemma_field: text_col} if lemma_field else None
-    postings = build_postings(cluster_by_document(docs, "doc"), "doc", {text_col: tokens(F.col(text_col))}, lemmatized=lemmatized, lexicon=lexicon)
-    by_term = postings.select(part(F.col("doc.day")), "field", "term", F.col("doc.id").alias(id_col), "tf", "dl")
+    # Documents are dealt in the order of their days, so a task writes few days and no posting is moved.
+    clustered = cluster_by_document(docs, "doc", in_order=True)
+    postings = build_postings(clustered, "doc", {text_col: tokens(F.col(text_col))}, stored=False, lemmatized=lemmatized, lexicon=lexicon)
+    by_term = postings.select(part(F.col("doc.day")), "field", "term", F.col("doc.id").alias(id_col), "tf", "dl", "first")
     # Sorted by term, so that a search skips most of a file.
-    store(by_term.repartitionByRange("part", "term", id_col).sortWithinPartitions("part", "term"), "postings")
-    store(postings.groupBy(part(F.col("doc.day")), "field", "term").agg(F.count("*").alias("df")).repartition("part"), "terms")
+    postings = store(by_term.sortWithinPartitions("part", "term"), "postings")
+    terms = store(postings.groupBy("part", "field", "term").agg(F.count("*").alias("df")).repartition("part"), "terms")
     store(docs.select(part(F.col("doc.day")), F.col("doc.id").alias(id_col), text_col), "texts")
     if lexicon is not None:
         store(lexicon.select("form", "lemma", F.lit(call).alias("part")), "lexicon")
 
-    found = postings.groupBy("doc.day", "field").agg(F.count_if("first").alias("docs"), F.sum("tf").alias("tokens"), F.count_distinct("term").alias("terms"))
+    found = postings.groupBy("part", "field").agg(F.count_if("first").alias("docs"), F.sum("tf").alias("tokens"))
+    found = found.join(terms.groupBy("part", "field").agg(F.count("*").alias("terms")), ["part", "field"])
     names = F.explode(F.array(*map(F.lit, [text_col, *(lemmatized or {})]))).alias("field")
-    every = docs.select("doc.day").distinct().select(F.col("day").alias("of"), names)
-    same = F.col("day").eqNullSafe(F.col("of")) & (every["field"] == found["field"])
+    every = docs.select("doc.day").distinct().select("day", part(F.col("day")), names)
     counts = [F.coalesce(name, F.lit(0)).alias(name) for name in ("docs", "tokens", "terms")]
-    days = every.join(found, same, "left").select(F.col("of").alias("day"), part(F.col("of")), every["field"], *counts)
+    days = every.join(found, ["part", "field"], "left").select("day", "part", "field", *counts)
     days.coalesce(1).write.mode("append").parquet(f"{folder}/days")
 
 
@@ -91,7 +96,7 @@ def open_days(spark: SparkSession, folder: str, id_col: str, since: dt.date | No
     sums = sums.join(terms.groupBy("field").agg(F.count("*").alias("terms")), "field", "left")
     average = F.when(F.col("docs") > 0, F.col("tokens") / F.col("docs")).alias("avg_length")
     fields = sums.select("field", "docs", average, F.coalesce("terms", F.lit(0)).alias("terms"))
-    return SearchIndex(read("postings"), terms, fields, id_col, read("texts"), _newest_lexicon(spark, folder, parts))
+    return SearchIndex(read("postings").select("field", "term", id_col, "tf", "dl"), terms, fields, id_col, read("texts"), _newest_lexicon(spark, folder, parts))
 
 
 def _newest_lexicon(spark: SparkSession, folder: str, parts: list[str]) -> DataFrame | None:

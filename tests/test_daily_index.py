@@ -75,3 +75,15 @@ def test_any_table_and_a_call_that_fails(spark):
     with pytest.raises(Exception, match="lost"):
         add_days(broken, folder, "note", "body")
     assert search(open_days(spark, folder, "note"), "red")[1] == 2
+
+
+def test_postings_stay_with_their_documents(spark, logs, lexicon):
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        index = open_days(spark, _index(spark, [logs], lexicon), "log_id")
+    finally:
+        spark.conf.set(merging, before)
+    held = index.postings.select("log_id", F.input_file_name().alias("file")).distinct()
+    assert held.count() == held.select("log_id").distinct().count() > 0
